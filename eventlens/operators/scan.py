@@ -60,7 +60,7 @@ def running(df: DataFrame, partition_by: list[str], order_by: list[Column],
 
     per_bucket = base.groupBy(*keys).agg(
         *[_AGG[s.how](f"_scan_v{i}").alias(f"_scan_b{i}") for i, s in enumerate(specs)])
-    by_bucket = Window.partitionBy(*partition_by).orderBy(_BUCKET)
+    by_bucket = (Window.partitionBy(*partition_by) if partition_by else Window).orderBy(_BUCKET)
     carried = []
     for i, s in enumerate(specs):
         if s.frame in ("before", "upto"):

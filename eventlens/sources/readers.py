@@ -120,11 +120,16 @@ def _rejects(name: str, raw: DataFrame) -> DataFrame:
             F.col("line").alias("raw"))
     return raw.where(~_valid(name)).select(
         F.lit(name).alias("source"), "seq", F.lit(MISSING_FIELD).alias("reason"),
-        F.to_json(F.struct(*[c for c in raw.columns])).alias("raw"))
+        F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in raw.columns])
+        .alias("raw"))
 
 
 def rejected(name: str, raw: DataFrame) -> DataFrame:
-    """Rows of one log that its reader rejects: ``source, seq, reason, raw``."""
+    """Rows of one log that its reader rejects: ``source, seq, reason, raw``.
+
+    ``raw`` is the access-log line itself, or the row's fields in table order
+    joined by commas, with NULL as an empty field.
+    """
     return _rejects(name, raw)
 
 
