@@ -15,7 +15,7 @@ from eventlens.functions.timefmt import MICROS
 from eventlens.operators.lateness import with_high_water
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import Running, running, seq_bucket
-from eventlens.operators.windows import _fdiv, sliding_counts, window_end_of
+from eventlens.operators.windows import floor_div, choose_method, range_sums, sliding_counts, window_end_of
 from eventlens.sources.readers import read_access_log
 from eventlens.sources.tables import load
 
@@ -48,12 +48,12 @@ def _window_range(size_s: int, slide_s: int):
     """First and last window index (start = index * slide) of the windows holding ``ts``."""
     size_us, slide_us = size_s * MICROS, slide_s * MICROS
     t = F.unix_micros("ts")
-    return _fdiv(t - F.lit(size_us), slide_us) + 1, _fdiv(t, slide_us)
+    return floor_div(t - F.lit(size_us), slide_us) + 1, floor_div(t, slide_us)
 
 
 def _first_index_after(bound_us, slide_us: int, size_us: int):
     """Smallest window index whose end exceeds ``bound_us``."""
-    return _fdiv(bound_us - F.lit(size_us), slide_us) + 1
+    return floor_div(bound_us - F.lit(size_us), slide_us) + 1
 
 
 def classify_lateness(access: DataFrame, size_s: int = SIZE_S, slide_s: int = SLIDE_S,
@@ -93,10 +93,11 @@ def page_counts_with_lateness(access: DataFrame, size_s: int = SIZE_S, slide_s:
     lines = classify_lateness(access, size_s, slide_s, delay_s, lateness_s)
     # On-time counts: lines sharing (url, first on-time window, last window) are
     # counted once before spreading over their windows.
-    on_time = (lines.where(F.col("on_lo") <= F.col("w_hi"))
-               .groupBy("url", "on_lo", "w_hi").agg(F.count(F.lit(1)).alias("_n"))
-               .select("url", F.explode(F.sequence("on_lo", "w_hi")).alias("_w"), "_n")
-               .groupBy("url", "_w").agg(F.sum("_n").cast("bigint").alias("on_time")))
+    on_time = range_sums(
+        lines.where(F.col("on_lo") <= F.col("w_hi"))
+        .groupBy("url", "on_lo", "w_hi").agg(F.count(F.lit(1)).alias("_n")),
+        ["url"], F.col("on_lo"), F.col("w_hi"), {"on_time": F.col("_n")},
+        choose_method(["url"], size_s // slide_s), chunk=8 * (size_s // slide_s))
     revisions = (lines.where(F.col("rev_lo") < F.least(F.col("on_lo"), F.col("w_hi") + 1))
                  .select("url", "seq", F.explode(F.sequence(
                      "rev_lo", F.least(F.col("on_lo"), F.col("w_hi") + 1) - 1)).alias("_w")))
@@ -107,7 +108,8 @@ def page_counts_with_lateness(access: DataFrame, size_s: int = SIZE_S, slide_s:
                        F.col("revision").cast("int").alias("revision"),
                        (F.coalesce("on_time", F.lit(0)) + F.col("revision")).cast("bigint").alias("hits")))
     first = on_time.select(_end_of(F.col("_w"), size_s, slide_s).alias("window_end"), "url",
-                           F.lit(0).cast("int").alias("revision"), F.col("on_time").alias("hits"))
+                           F.lit(0).cast("int").alias("revision"),
+                           F.col("on_time").cast("bigint").alias("hits"))
     return first.unionByName(revised)
 
 
@@ -123,13 +125,15 @@ def counted_page_counts(access: DataFrame, size_s: int = SIZE_S, slide_s: int =
                         delay_s: int = DELAY_S, lateness_s: int = LATENESS_S) -> DataFrame:
     """Final per-window URL counts once every allowed late line is in: ``window_start, window_end, url, hits``."""
     lines = classify_lateness(access, size_s, slide_s, delay_s, lateness_s)
-    counts = (lines.where(F.col("rev_lo") <= F.col("w_hi"))
-              .groupBy("url", "rev_lo", "w_hi").agg(F.count(F.lit(1)).alias("_n"))
-              .select("url", F.explode(F.sequence("rev_lo", "w_hi")).alias("_w"), "_n")
-              .groupBy("url", "_w").agg(F.sum("_n").cast("bigint").alias("hits")))
+    counts = range_sums(
+        lines.where(F.col("rev_lo") <= F.col("w_hi"))
+        .groupBy("url", "rev_lo", "w_hi").agg(F.count(F.lit(1)).alias("_n")),
+        ["url"], F.col("rev_lo"), F.col("w_hi"), {"hits": F.col("_n")},
+        choose_method(["url"], size_s // slide_s), chunk=8 * (size_s // slide_s))
     start = F.col("_w") * F.lit(slide_s * MICROS)
     return counts.select(F.timestamp_micros(start).alias("window_start"),
-                         _end_of(F.col("_w"), size_s, slide_s).alias("window_end"), "url", "hits")
+                         _end_of(F.col("_w"), size_s, slide_s).alias("window_end"), "url",
+                         F.col("hits").cast("bigint").alias("hits"))
 
 
 def page_unique_visitors(access: DataFrame, hour_s: int = 3600) -> DataFrame:
