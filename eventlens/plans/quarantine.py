@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.sources import readers
+from eventlens.sources import readers, topic
 from eventlens.sources.tables import LOG_TABLES, load
 
 
@@ -33,3 +33,8 @@ run_read_ad_log = _reader("ad_clicks")
 run_read_login_log = _reader("login_events")
 run_read_order_log = _reader("order_events")
 run_read_receipt_log = _reader("receipts")
+
+
+def run_behavior_log_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The message value the loader publishes for each valid behaviour row."""
+    return topic.behavior_values(readers.read_behavior_log(load(spark, folder, "behavior_log")))
