@@ -21,7 +21,7 @@ from eventlens.operators.lateness import with_high_water
 from eventlens.streaming.sinks import BatchTable
 
 # Event time of the end-of-input marker rows: far beyond any real event.
-END_OF_INPUT_TS = "2999-01-01 00:00:00"
+END_OF_INPUT_TS = "2200-01-01 00:00:00"
 
 
 class ArrivalTagger:

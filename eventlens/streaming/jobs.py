@@ -20,10 +20,12 @@ from eventlens.functions.hashing import slot
 from eventlens.operators.ranking import top_n
 from eventlens.sources import readers
 from eventlens.streaming.arrival import close_input, read_tagged, start_tagging
+from eventlens.streaming.ordered import ordered_detector, to_timestamp_us
 from eventlens.streaming.sinks import BatchTable, latest_per_key
 from eventlens.streaming.windows import exploded_windows, window_counts
 
 HOUR_S = 3600
+MICROS_PER_S = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -281,3 +283,215 @@ stream_page_counts_job = Job(
     _batch_result("window_start timestamp, window_end timestamp, url string, hits bigint",
                   ["window_end", "url"]),
     output_mode="update")
+
+# --- Ordered detectors -----------------------------------------------------
+
+ORDER_TIMEOUT_US = 15 * 60 * MICROS_PER_S
+LOGIN_WITHIN_US = 2 * MICROS_PER_S
+
+
+def _pair_step(machine: dict, events: list, watermark_us: int):
+    """Adjacent failures less than 2 s apart; the state is the last released event."""
+    out = []
+    last = machine.get("last")
+    for e in events:
+        if last and last["fail"] and e["fail"] and e["ts_us"] - last["ts_us"] < LOGIN_WITHIN_US:
+            out.append({"user_id": None, "first_seq": last["seq"], "second_seq": e["seq"],
+                        "first_fail_ts": to_timestamp_us(last["ts_us"]),
+                        "second_fail_ts": to_timestamp_us(e["ts_us"])})
+        last = {"ts_us": e["ts_us"], "seq": e["seq"], "fail": e["fail"]}
+    return ({"last": last} if last else {}), out, None
+
+
+PAIRS_SCHEMA = ("user_id bigint, first_seq bigint, second_seq bigint, first_fail_ts timestamp, "
+                "second_fail_ts timestamp")
+
+
+def _login_pairs(tagged: DataFrame) -> DataFrame:
+    marked = tagged.withColumn("fail", F.coalesce(F.col("event_type") == "fail", F.lit(False)))
+    return ordered_detector(marked, "user_id", ["fail"], _pair_step, PAIRS_SCHEMA, late_s=3, delay_s=3)
+
+
+login_fail_cep_job = Job(
+    "login_events", lambda tagged, work_dir: _file_sink(_login_pairs(tagged), work_dir),
+    _file_result(PAIRS_SCHEMA))
+
+
+def _create_pay_step(machine: dict, events: list, watermark_us: int):
+    """Each create takes the first later pay within 15 min; otherwise it times out."""
+    open_creates = machine.get("open", [])
+    out = []
+    for e in events:
+        if e["kind"] == "create":
+            open_creates.append({"seq": e["seq"], "ts_us": e["ts_us"]})
+        elif e["kind"] == "pay":
+            for c in open_creates:
+                if e["ts_us"] < c["ts_us"] + ORDER_TIMEOUT_US:
+                    out.append({"create_seq": c["seq"], "result": "paid",
+                                "event_ts": to_timestamp_us(e["ts_us"])})
+                else:
+                    out.append({"create_seq": c["seq"], "result": "timed_out",
+                                "event_ts": to_timestamp_us(c["ts_us"] + ORDER_TIMEOUT_US)})
+            open_creates = []
+    still = []
+    for c in open_creates:
+        if c["ts_us"] + ORDER_TIMEOUT_US <= watermark_us:
+            out.append({"create_seq": c["seq"], "result": "timed_out",
+                        "event_ts": to_timestamp_us(c["ts_us"] + ORDER_TIMEOUT_US)})
+        else:
+            still.append(c)
+    deadline = min((c["ts_us"] + ORDER_TIMEOUT_US for c in still), default=None)
+    return ({"open": still} if still else {}), out, deadline
+
+
+CREATE_PAY_SCHEMA = "order_id bigint, create_seq bigint, result string, event_ts timestamp"
+
+
+def _create_pay(tagged: DataFrame) -> DataFrame:
+    kinds = tagged.withColumn("kind", F.col("event_type"))
+    return ordered_detector(kinds.where(F.col("_marker") | F.col("kind").isin("create", "pay")),
+                            "order_id", ["kind"], _create_pay_step, CREATE_PAY_SCHEMA,
+                            late_s=3, delay_s=3)
+
+
+class _SplitByResult:
+    """``foreachBatch`` body: paid results to the main table, timeouts to the side table."""
+
+    def __init__(self, work_dir: str):
+        self.main = BatchTable(f"{work_dir}/output")
+        self.side = BatchTable(f"{work_dir}/side_output")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.main.write(batch.where(F.col("result") == "paid"), batch_id)
+        self.side.write(batch.where(F.col("result") != "paid"), batch_id)
+
+
+def _create_pay_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    schema = f"{CREATE_PAY_SCHEMA}, batch_id bigint"
+    main = BatchTable(f"{work_dir}/output").read(spark, schema)
+    side = BatchTable(f"{work_dir}/side_output").read(spark, schema)
+    return main.unionByName(side).drop("batch_id")
+
+
+order_timeout_cep_job = Job(
+    "order_events",
+    lambda tagged, work_dir: _create_pay(tagged).writeStream.foreachBatch(_SplitByResult(work_dir)),
+    _create_pay_result)
+
+
+def _burst_step(machine: dict, events: list, watermark_us: int):
+    """Fixed-horizon failure bursts; the state is the open burst, if any."""
+    out = []
+    burst = machine.get("burst")
+
+    def close(b):
+        if b and b["n"] >= 2:
+            out.append({"first_seq": b["seq"], "first_fail_ts": to_timestamp_us(b["a"]),
+                        "last_fail_ts": to_timestamp_us(b["last"]), "fail_count": b["n"]})
+
+    for e in events:
+        inside = burst is not None and e["ts_us"] <= burst["a"] + LOGIN_WITHIN_US
+        if e["fail"]:
+            if inside:
+                burst["n"] += 1
+                burst["last"] = e["ts_us"]
+            else:
+                close(burst)
+                burst = {"a": e["ts_us"], "seq": e["seq"], "last": e["ts_us"], "n": 1}
+        elif burst is not None:
+            if not inside:
+                close(burst)
+            burst = None
+    if burst is not None and burst["a"] + LOGIN_WITHIN_US <= watermark_us:
+        close(burst)
+        burst = None
+    deadline = burst["a"] + LOGIN_WITHIN_US if burst else None
+    return ({"burst": burst} if burst else {}), out, deadline
+
+
+BURSTS_SCHEMA = ("user_id bigint, first_seq bigint, first_fail_ts timestamp, last_fail_ts timestamp, "
+                 "fail_count bigint")
+# Rows are never dropped as late; the ordering buffer waits this long for stragglers.
+STRAGGLER_DELAY_S = 2 * 3600
+
+
+def _login_bursts(tagged: DataFrame) -> DataFrame:
+    marked = tagged.withColumn("fail", F.coalesce(F.col("event_type") == "fail", F.lit(False)))
+    return ordered_detector(marked, "user_id", ["fail"], _burst_step, BURSTS_SCHEMA,
+                            late_s=None, delay_s=STRAGGLER_DELAY_S)
+
+
+login_fail_job = Job(
+    "login_events", lambda tagged, work_dir: _file_sink(_login_bursts(tagged), work_dir),
+    _file_result(BURSTS_SCHEMA))
+
+# --- Order status ----------------------------------------------------------
+
+STATUS_SCHEMA = "order_id bigint, status string, create_ts timestamp, pay_ts timestamp"
+WATERMARK_DELAY_US = 3 * MICROS_PER_S
+
+
+def _first_rows(tagged: DataFrame) -> DataFrame:
+    rows = tagged.where(~F.col("_marker") & F.col("event_type").isin("create", "pay"))
+
+    def first(kind):
+        return F.min(F.when(F.col("event_type") == kind, F.struct("seq", "ts", "hw_us"))).alias(kind)
+    return rows.groupBy("order_id").agg(first("create"), first("pay"))
+
+
+def settle(firsts: DataFrame) -> DataFrame:
+    """Statuses from each order's first create and first pay by arrival, judged with event-time timers.
+
+    ``W(r)`` is a row's high-water mark less the 3 s delay.  A create waits
+    15 minutes for its pay; a pay whose timer already fired (``W(pay)`` at or
+    past the deadline) gives both ``timed_out`` and ``orphan_payment``.  A pay
+    seen before its create gives both when ``W(create)`` has reached the pay.
+    """
+    c, p = F.col("create"), F.col("pay")
+    w_pay = p["hw_us"] - F.lit(WATERMARK_DELAY_US)
+    w_create = c["hw_us"] - F.lit(WATERMARK_DELAY_US)
+    deadline = F.unix_micros(c["ts"]) + F.lit(ORDER_TIMEOUT_US)
+    both = c.isNotNull() & p.isNotNull()
+    create_first = both & (c["seq"] < p["seq"])
+    pay_first = both & (p["seq"] < c["seq"])
+    fired_before_pay = create_first & F.coalesce(w_pay >= deadline, F.lit(False))
+    fired_before_create = pay_first & F.coalesce(w_create >= F.unix_micros(p["ts"]), F.lit(False))
+    statuses = (F.when(p.isNull(), F.array(F.lit("timed_out")))
+                .when(c.isNull(), F.array(F.lit("orphan_payment")))
+                .when(fired_before_pay | fired_before_create,
+                      F.array(F.lit("timed_out"), F.lit("orphan_payment")))
+                .when(pay_first, F.array(F.lit("paid_before_create")))
+                .when(F.unix_micros(p["ts"]) < deadline, F.array(F.lit("paid")))
+                .otherwise(F.array(F.lit("paid_late"))))
+    return firsts.select("order_id", F.explode(statuses).alias("status"),
+                         c["ts"].alias("create_ts"), p["ts"].alias("pay_ts"))
+
+
+class _SettleBatch:
+    """``foreachBatch`` body: settle the orders updated in this batch; main and side tables."""
+
+    MAIN = ("paid", "paid_before_create")
+
+    def __init__(self, work_dir: str):
+        self.main = BatchTable(f"{work_dir}/output")
+        self.side = BatchTable(f"{work_dir}/side_output")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        settled = settle(batch)
+        self.main.write(settled.where(F.col("status").isin(*self.MAIN)), batch_id)
+        self.side.write(settled.where(~F.col("status").isin(*self.MAIN)), batch_id)
+
+
+def _status_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Each order's rows from the latest batch that settled it, across the main and side tables."""
+    schema = f"{STATUS_SCHEMA}, batch_id bigint"
+    rows = (BatchTable(f"{work_dir}/output").read(spark, schema)
+            .unionByName(BatchTable(f"{work_dir}/side_output").read(spark, schema)))
+    latest = rows.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["order_id", "batch_id"]).drop("batch_id")
+
+
+order_status_job = Job(
+    "order_events",
+    lambda tagged, work_dir: _first_rows(tagged).writeStream.foreachBatch(_SettleBatch(work_dir)),
+    _status_result, output_mode="update")
