@@ -495,3 +495,150 @@ order_status_job = Job(
     "order_events",
     lambda tagged, work_dir: _first_rows(tagged).writeStream.foreachBatch(_SettleBatch(work_dir)),
     _status_result, output_mode="update")
+
+# --- Payments and receipts: two input streams -------------------------------
+
+
+@dataclass(frozen=True)
+class PairJob:
+    """A streaming job over two raw logs, each tagged on its own."""
+
+    tables: tuple[str, str]
+    build: Callable[[DataFrame, DataFrame, str], "object"]
+    result: Callable[[SparkSession, str], DataFrame]
+    output_mode: str = "append"
+
+
+def run_bounded_pair(spark: SparkSession, job: PairJob, raw_streams: tuple[DataFrame, DataFrame],
+                     work_dir: str) -> DataFrame:
+    """Replay two finite raw streams through ``job`` and return its result table."""
+    tagged = []
+    for table, raw in zip(job.tables, raw_streams):
+        side_dir = f"{work_dir}/{table}"
+        start_tagging(raw, _reader(table), side_dir, _rejects(table)).awaitTermination()
+        shape = _empty_reader_output(spark, table, raw.schema)
+        close_input(spark, side_dir, shape)
+        tagged.append(read_tagged(spark, side_dir, shape))
+    writer = job.build(tagged[0], tagged[1], work_dir)
+    query = (writer.option("checkpointLocation", f"{work_dir}/checkpoints/query")
+             .outputMode(job.output_mode).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return job.result(spark, work_dir)
+
+
+PAY_BEFORE_US, PAY_AFTER_US = 3 * MICROS_PER_S, 5 * MICROS_PER_S
+# Neither reconciliation stream drops rows as late; state waits this long for stragglers.
+PAYMENT_DELAY = "1 hour"
+INTERVAL_SCHEMA = ("tx_id string, order_id bigint, event_type string, pay_seq bigint, pay_ts timestamp, "
+                   "receipt_seq bigint, receipt_ts timestamp")
+
+
+def _interval_pairs(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    pays = (orders.where(~F.col("_marker") & F.col("tx_id").isNotNull())
+            .select("tx_id", "order_id", "event_type", F.col("seq").alias("pay_seq"),
+                    F.col("ts").alias("pay_ts"))
+            .withWatermark("pay_ts", PAYMENT_DELAY))
+    recs = (receipts.where(~F.col("_marker"))
+            .select(F.col("tx_id").alias("r_tx"), F.col("seq").alias("receipt_seq"),
+                    F.col("ts").alias("receipt_ts"))
+            .withWatermark("receipt_ts", PAYMENT_DELAY))
+    cond = ((F.col("tx_id") == F.col("r_tx"))
+            & (F.col("receipt_ts") >= F.col("pay_ts") - F.expr("INTERVAL 3 SECONDS"))
+            & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr("INTERVAL 5 SECONDS")))
+    return pays.join(recs, cond, "inner").select(*[c.split()[0] for c in INTERVAL_SCHEMA.split(", ")])
+
+
+tx_match_join_job = PairJob(
+    ("order_events", "receipts"),
+    lambda orders, receipts, work_dir: _file_sink(_interval_pairs(orders, receipts), work_dir),
+    _file_result(INTERVAL_SCHEMA))
+
+
+def _reconcile_step(machine: dict, events: list, watermark_us: int):
+    """One-to-one reconciliation of a transaction's first payment-side row and first receipt."""
+    out = []
+    pay, rec = machine.get("pay"), machine.get("rec")
+
+    def row(status, p=None, r=None):
+        return {"status": status,
+                "pay_seq": p["seq"] if p else None, "pay_ts": to_timestamp_us(p["ts_us"]) if p else None,
+                "receipt_seq": r["seq"] if r else None,
+                "receipt_ts": to_timestamp_us(r["ts_us"]) if r else None}
+
+    def settle_pair():
+        nonlocal pay, rec
+        if pay["ts_us"] - PAY_BEFORE_US <= rec["ts_us"] <= pay["ts_us"] + PAY_AFTER_US:
+            out.append(row("matched", pay, rec))
+        else:
+            if not pay.get("done"):
+                out.append(row("unmatched_pay", p=pay))
+            if not rec.get("done"):
+                out.append(row("unmatched_receipt", r=rec))
+        pay["done"] = rec["done"] = True
+
+    for e in events:
+        if e["side"] == "pay":
+            if pay is not None:
+                out.append(row("duplicate", p=e))
+                continue
+            pay = {"seq": e["seq"], "ts_us": e["ts_us"]}
+            if rec is not None:
+                settle_pair()
+        else:
+            if rec is not None:
+                out.append(row("duplicate", r=e))
+                continue
+            rec = {"seq": e["seq"], "ts_us": e["ts_us"]}
+            if pay is not None:
+                settle_pair()
+    # A lone first row is settled once no partner within bounds can still be released.
+    if pay is not None and rec is None and not pay.get("done") and pay["ts_us"] + PAY_AFTER_US <= watermark_us:
+        out.append(row("unmatched_pay", p=pay))
+        pay["done"] = True
+    if rec is not None and pay is None and not rec.get("done") and rec["ts_us"] + PAY_BEFORE_US <= watermark_us:
+        out.append(row("unmatched_receipt", r=rec))
+        rec["done"] = True
+    waiting = [x["ts_us"] + (PAY_AFTER_US if x is pay else PAY_BEFORE_US)
+               for x in (pay, rec) if x is not None and not x.get("done")]
+    return {"pay": pay, "rec": rec}, out, min(waiting, default=None)
+
+
+RECON_SCHEMA = ("tx_id string, status string, pay_seq bigint, pay_ts timestamp, receipt_seq bigint, "
+                "receipt_ts timestamp")
+
+
+def _reconciled(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    pays = orders.where(F.col("_marker") | F.col("tx_id").isNotNull()).select(
+        "tx_id", "seq", "ts", "hw_us", "_marker", F.lit("pay").alias("side"))
+    recs = receipts.select("tx_id", "seq", "ts", "hw_us", "_marker", F.lit("receipt").alias("side"))
+    return ordered_detector(pays.unionByName(recs), "tx_id", ["side"], _reconcile_step, RECON_SCHEMA,
+                            late_s=None, delay_s=3600)
+
+
+class _RouteByStatus:
+    """``foreachBatch`` body: matched rows to the main table, each other status to its side table."""
+
+    STATUSES = ("matched", "unmatched_pay", "unmatched_receipt", "duplicate")
+
+    def __init__(self, work_dir: str):
+        self.tables = {s: BatchTable(f"{work_dir}/{s}") for s in self.STATUSES}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        for status, table in self.tables.items():
+            table.write(batch.where(F.col("status") == status), batch_id)
+
+
+def _routed_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    parts = [BatchTable(f"{work_dir}/{s}").read(spark, f"{RECON_SCHEMA}, batch_id bigint")
+             for s in _RouteByStatus.STATUSES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.drop("batch_id")
+
+
+tx_match_job = PairJob(
+    ("order_events", "receipts"),
+    lambda orders, receipts, work_dir: _reconciled(orders, receipts).writeStream.foreachBatch(
+        _RouteByStatus(work_dir)),
+    _routed_result)
