@@ -78,7 +78,7 @@ def tagged_schema(reader_output: DataFrame) -> str:
     return ", ".join([*fields, "hw_us bigint", "_marker boolean", "batch_id bigint"])
 
 
-def close_input(spark: SparkSession, work_dir: str, reader_output: DataFrame) -> None:
+def close_input(spark: SparkSession, work_dir: str, reader_output: DataFrame, table: str = "tagged") -> None:
     """Mark the end of a bounded input so every open window closes.
 
     Two marker batches follow the last real batch.  The first moves the
@@ -86,8 +86,8 @@ def close_input(spark: SparkSession, work_dir: str, reader_output: DataFrame) ->
     evict and emit everything that watermark has closed.  Markers never
     count.
     """
-    table = BatchTable(f"{work_dir}/tagged")
-    existing = [int(r[0]) for r in table.read(spark, tagged_schema(reader_output))
+    target = BatchTable(f"{work_dir}/{table}")
+    existing = [int(r[0]) for r in target.read(spark, tagged_schema(reader_output))
                 .select("batch_id").distinct().collect()]
     base = max(existing, default=-1) + 1
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in reader_output.schema.fields
@@ -96,10 +96,11 @@ def close_input(spark: SparkSession, work_dir: str, reader_output: DataFrame) ->
         marker = spark.range(1).select(
             *nulls, F.to_timestamp(F.lit(END_OF_INPUT_TS)).alias("ts"),
             F.lit(None).cast("bigint").alias("hw_us"), F.lit(True).alias("_marker"))
-        table.write(marker.select(*reader_output.columns, "hw_us", "_marker").repartition(1), base + k)
+        target.write(marker.select(*reader_output.columns, "hw_us", "_marker").repartition(1), base + k)
 
 
-def read_tagged(spark: SparkSession, work_dir: str, reader_output: DataFrame) -> DataFrame:
+def read_tagged(spark: SparkSession, work_dir: str, reader_output: DataFrame,
+                table: str = "tagged") -> DataFrame:
     """The tagged rows as a stream, one tagging batch after another."""
     return (spark.readStream.schema(tagged_schema(reader_output))
-            .option("maxFilesPerTrigger", 1).parquet(f"{work_dir}/tagged"))
+            .option("maxFilesPerTrigger", 1).parquet(f"{work_dir}/{table}"))

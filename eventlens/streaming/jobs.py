@@ -56,23 +56,30 @@ def run_bounded(spark: SparkSession, job: Job, raw_stream: DataFrame, work_dir:
     tagging.awaitTermination()
     shape = _empty_reader_output(spark, job.table, raw_stream.schema)
     close_input(spark, work_dir, shape)
-    writer = job.build(read_tagged(spark, work_dir, shape), work_dir)
-    query = (writer.option("checkpointLocation", f"{work_dir}/checkpoints/query")
-             .outputMode(job.output_mode).trigger(availableNow=True).start())
-    query.awaitTermination()
+    built = job.build(read_tagged(spark, work_dir, shape), work_dir)
+    for name, writer, mode in _named(built, job.output_mode):
+        query = (writer.option("checkpointLocation", f"{work_dir}/checkpoints/{name}")
+                 .outputMode(mode).trigger(availableNow=True).start())
+        query.awaitTermination()
     return job.result(spark, work_dir)
 
 
+def _named(built, mode: str) -> list:
+    """A job builds one writer, or a list of (name, writer, output mode) for several queries."""
+    return built if isinstance(built, list) else [("query", built, mode)]
+
+
 def start(spark: SparkSession, job: Job, raw_stream: DataFrame, work_dir: str,
           interval: str = "10 seconds"):
     """Run ``job`` continuously; returns the tagging and the windowed query."""
     tagging = start_tagging(raw_stream, _reader(job.table), work_dir, _rejects(job.table),
                             available_now=False, interval=interval)
     shape = _empty_reader_output(spark, job.table, raw_stream.schema)
-    writer = job.build(read_tagged(spark, work_dir, shape), work_dir)
-    query = (writer.option("checkpointLocation", f"{work_dir}/checkpoints/query")
-             .outputMode(job.output_mode).trigger(processingTime=interval).start())
-    return tagging, query
+    built = job.build(read_tagged(spark, work_dir, shape), work_dir)
+    queries = [writer.option("checkpointLocation", f"{work_dir}/checkpoints/{name}")
+               .outputMode(mode).trigger(processingTime=interval).start()
+               for name, writer, mode in _named(built, job.output_mode)]
+    return tagging, queries
 
 
 def quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -642,3 +649,143 @@ tx_match_job = PairJob(
     lambda orders, receipts, work_dir: _reconciled(orders, receipts).writeStream.foreachBatch(
         _RouteByStatus(work_dir)),
     _routed_result)
+
+
+# --- Hot pages with revisions and a late-lines table ------------------------
+
+PAGE_RANK_SCHEMA = "window_end timestamp, rank int, url string, hits bigint"
+PAGE_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, url string, hits bigint"
+
+
+class _RerankTouched:
+    """``foreachBatch`` body: store the updated counts, then re-rank every window they touch.
+
+    Counts only grow, so a window's ranking is revised by upserting its rows
+    keyed by (window_end, rank).
+    """
+
+    def __init__(self, work_dir: str):
+        self.counts = BatchTable(f"{work_dir}/page_counts")
+        self.ranks = BatchTable(f"{work_dir}/output")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        self.counts.write(batch, batch_id)
+        touched = self.counts.read(spark, f"{PAGE_COUNT_SCHEMA}, batch_id bigint").where(
+            F.col("batch_id") == batch_id).select("window_end").distinct()
+        current = latest_per_key(
+            self.counts.read(spark, f"{PAGE_COUNT_SCHEMA}, batch_id bigint")
+            .join(touched, "window_end", "left_semi"), ["window_end", "url"])
+        ranked = top_n(current, ["window_end"], [F.desc("hits"), F.asc("url")], TOP)
+        self.ranks.write(ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "url", "hits"),
+                         batch_id)
+
+
+def _late_lines(tagged: DataFrame) -> DataFrame:
+    """Lines every window ignores: high-water mark past the last window's end plus the allowed lateness."""
+    last_end = (F.floor(F.unix_micros("ts") / F.lit(PAGE_SLIDE_S * MICROS_PER_S)) * F.lit(PAGE_SLIDE_S * MICROS_PER_S)
+                + F.lit(PAGE_SIZE_S * MICROS_PER_S))
+    late = ~F.col("_marker") & F.col("hw_us").isNotNull() & (F.col("hw_us") >= last_end + F.lit(PAGE_ALLOWED_US))
+    return tagged.where(late).select("seq", "ip", "user_id", "ts", "method", "url")
+
+
+hot_pages_job = Job(
+    "access_log",
+    lambda tagged, work_dir: [
+        ("rankings", _page_counts(tagged).writeStream.foreachBatch(_RerankTouched(work_dir)), "update"),
+        ("late_lines", _late_lines(tagged).writeStream.format("parquet")
+         .option("path", f"{work_dir}/late_lines"), "append"),
+    ],
+    _batch_result(PAGE_RANK_SCHEMA, ["window_end", "rank"]),
+    output_mode="update")
+
+
+def late_lines(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The hot-pages job's table of lines too late for every window."""
+    return spark.read.schema("seq bigint, ip string, user_id string, ts timestamp, method string, url string") \
+        .parquet(f"{work_dir}/late_lines")
+
+# --- Ad clicks: daily cap, blacklist and province counts --------------------
+
+CAP = 100
+DAY_US = 86400 * MICROS_PER_S
+CAPPED_SCHEMA = ("user_id bigint, ad_id bigint, click_day date, kind string, seq bigint, ts timestamp, "
+                 "province string, hw_us bigint, day_clicks bigint")
+
+
+def _cap_step(machine: dict, events: list, watermark_us: int):
+    """Number a (user, ad, day)'s clicks in (ts, seq) order; pass the first 100, warn at day end."""
+    n = machine.get("n", 0)
+    warn = machine.get("warn")
+    day_end = machine.get("day_end")
+    out = []
+    for e in events:
+        n += 1
+        if day_end is None:
+            day_end = (e["ts_us"] // DAY_US + 1) * DAY_US
+        if n <= CAP:
+            out.append({"kind": "pass", "seq": e["seq"], "ts": to_timestamp_us(e["ts_us"]),
+                        "province": e["province"], "hw_us": e["hw_us"], "day_clicks": None})
+        elif n == CAP + 1:
+            warn = {"seq": e["seq"], "ts_us": e["ts_us"]}
+    if day_end is not None and watermark_us >= day_end:
+        if warn:
+            out.append({"kind": "warn", "seq": warn["seq"], "ts": to_timestamp_us(warn["ts_us"]),
+                        "province": None, "hw_us": None, "day_clicks": n})
+        return {}, out, None
+    return ({"n": n, "warn": warn, "day_end": day_end} if day_end else {}), out, day_end
+
+
+class _CapBatch:
+    """``foreachBatch`` body: passed clicks feed the province counts; warnings go to the blacklist."""
+
+    def __init__(self, work_dir: str):
+        self.passed = BatchTable(f"{work_dir}/passed")
+        self.blacklist = BatchTable(f"{work_dir}/blacklist")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        passed = batch.where(F.col("kind") == "pass").select(
+            "seq", "ts", "province", "hw_us", F.lit(False).alias("_marker"))
+        self.passed.write(passed.repartition(1), batch_id)
+        self.blacklist.write(batch.where(F.col("kind") == "warn").select(
+            "user_id", "ad_id", "click_day", F.col("seq").alias("warn_seq"), F.col("ts").alias("warned_at"),
+            "day_clicks"), batch_id)
+
+
+PROVINCE_SCHEMA = "window_end timestamp, province string, clicks bigint"
+
+
+def run_ad_province(spark: SparkSession, raw_stream: DataFrame, work_dir: str) -> DataFrame:
+    """Replay finite ad clicks: cap, blacklist, then capped clicks per province and sliding hour.
+
+    Three queries: arrival tagging, the cap (an ordered detector per user, ad
+    and UTC day, whose state is dropped when the day is over), and the
+    province counts over the passed clicks.  A windowed aggregate cannot
+    follow the stateful cap in one query, so the passed clicks go through a
+    table, one file per batch, in the order the cap released them.
+    """
+    table = "ad_clicks"
+    start_tagging(raw_stream, _reader(table), work_dir, _rejects(table)).awaitTermination()
+    shape = _empty_reader_output(spark, table, raw_stream.schema)
+    close_input(spark, work_dir, shape)
+    tagged = read_tagged(spark, work_dir, shape).withColumn("click_day", F.to_date("ts"))
+    capped = ordered_detector(tagged, ["user_id", "ad_id", "click_day"], ["province", "hw_us"], _cap_step,
+                              CAPPED_SCHEMA, late_s=None, delay_s=STRAGGLER_DELAY_S + 3600)
+    (capped.writeStream.foreachBatch(_CapBatch(work_dir))
+     .option("checkpointLocation", f"{work_dir}/checkpoints/cap").trigger(availableNow=True)
+     .start().awaitTermination())
+    passed_shape = spark.createDataFrame([], "seq bigint, ts timestamp, province string")
+    close_input(spark, work_dir, passed_shape, table="passed")
+    passed = read_tagged(spark, work_dir, passed_shape, table="passed")
+    counts = window_counts(passed, ["province"], MARKET_SIZE_S, MARKET_SLIDE_S, "clicks")
+    (counts.select("window_end", "province", "clicks").writeStream.format("parquet")
+     .option("path", f"{work_dir}/output").option("checkpointLocation", f"{work_dir}/checkpoints/provinces")
+     .outputMode("append").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(PROVINCE_SCHEMA).parquet(f"{work_dir}/output")
+
+
+def blacklist(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The ad job's blacklist table, as blacklist warnings."""
+    schema = ("user_id bigint, ad_id bigint, click_day date, warn_seq bigint, warned_at timestamp, "
+              "day_clicks bigint, batch_id bigint")
+    return BatchTable(f"{work_dir}/blacklist").read(spark, schema).drop("batch_id")

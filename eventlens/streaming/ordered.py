@@ -32,8 +32,8 @@ STATE_SCHEMA = "machine STRING, pending STRING"
 Step = Callable[[dict, list, int], tuple[dict, list, int | None]]
 
 
-def ordered_detector(tagged: DataFrame, key: str, payload: list[str], step: Step, output_schema: str,
-                     late_s: float | None, delay_s: int) -> DataFrame:
+def ordered_detector(tagged: DataFrame, key: str | list[str], payload: list[str], step: Step,
+                     output_schema: str, late_s: float | None, delay_s: int) -> DataFrame:
     """Run ``step`` over each key's on-time rows in (ts, seq) order; returns its output rows.
 
     The state function and ``step`` are shipped to the Python workers by
@@ -42,13 +42,14 @@ def ordered_detector(tagged: DataFrame, key: str, payload: list[str], step: Step
     for module in {__name__, step.__module__}:
         cloudpickle.register_pickle_by_value(sys.modules[module])
     late_us = None if late_s is None else int(late_s * MICROS)
-    cols = [key, "seq", "ts", "hw_us", "_marker", *payload]
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = [*keys, "seq", "ts", "hw_us", "_marker", *payload]
     rows = (tagged.select(*cols).withColumn("ts_us", F.unix_micros("ts"))
             .withWatermark("ts", f"{delay_s} seconds"))
     out_cols = [c.split()[0] for c in output_schema.split(",")]
 
     def run(key_value, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key_value[0] is None:
+        if any(k is None for k in key_value):
             for _ in chunks:
                 pass
             return
@@ -78,10 +79,12 @@ def ordered_detector(tagged: DataFrame, key: str, payload: list[str], step: Step
             state.remove()
         if outputs:
             frame = pd.DataFrame(outputs)
-            frame[key] = key_value[0]
+            for name, value in zip(keys, key_value):
+                if name in out_cols:
+                    frame[name] = value
             yield frame[out_cols]
 
-    return rows.groupBy(key).applyInPandasWithState(
+    return rows.groupBy(*keys).applyInPandasWithState(
         run, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
