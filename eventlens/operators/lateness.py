@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from eventlens.operators.scan import Running, running, seq_bucket
 
-ROWS_PER_BUCKET = 1 << 20
+ROWS_PER_BUCKET = 1 << 17
 
 
 def with_high_water(df: DataFrame, out: str = "hw_us", ts: str = "ts", seq: str = "seq",

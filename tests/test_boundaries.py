@@ -226,3 +226,14 @@ def test_readers_split_rows_without_loss(spark):
     assert readers.rejected("behavior_log", r).count() == 2
     o = read(spark, "order_events", [(1, "create", "", T0), (1, "pay", None, T0)])
     assert [x.tx_id for x in o.collect()] == [None, None]
+
+
+def test_sketch_stays_within_its_error(spark, data_dir):
+    import os
+    from eventlens.sources.tables import load
+    b = readers.read_behavior_log(load(spark, os.path.join(data_dir, "sf0.01"), "behavior_log"))
+    exact = {r.window_end: r.visitors for r in visitors.unique_visitors(b).collect()}
+    approx = {r.window_end: r.approx_visitors for r in visitors.unique_visitors_hll(b).collect()}
+    assert set(exact) == set(approx)
+    for hour, n in exact.items():
+        assert abs(approx[hour] - n) <= max(2, 0.2 * n)
