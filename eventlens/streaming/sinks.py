@@ -58,3 +58,9 @@ def latest_per_key(table: DataFrame, keys: list[str], batch_col: str = "batch_id
     """The current state of an upsert table: each key's row from its latest batch."""
     w = Window.partitionBy(*keys).orderBy(F.desc(batch_col))
     return table.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", batch_col)
+
+
+def print_sink(stream: DataFrame, label: str | None = None, output_mode: str = "append"):
+    """A console writer for a stream, each row prefixed by ``label`` (a debugging sink)."""
+    rows = stream.select(F.lit(label).alias("label"), "*") if label else stream
+    return rows.writeStream.format("console").option("truncate", "false").outputMode(output_mode)
