@@ -43,7 +43,8 @@ def ordered_detector(tagged: DataFrame, key: str | list[str], payload: list[str]
         cloudpickle.register_pickle_by_value(sys.modules[module])
     late_us = None if late_s is None else int(late_s * MICROS)
     keys = [key] if isinstance(key, str) else list(key)
-    cols = [*keys, "seq", "ts", "hw_us", "_marker", *payload]
+    base = [*keys, "seq", "ts", "hw_us", "_marker"]
+    cols = [*base, *[p for p in payload if p not in base]]
     rows = (tagged.select(*cols).withColumn("ts_us", F.unix_micros("ts"))
             .withWatermark("ts", f"{delay_s} seconds"))
     out_cols = [c.split()[0] for c in output_schema.split(",")]
