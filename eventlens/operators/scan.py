@@ -48,11 +48,13 @@ def _combine(how: str, carried: Column, local: Column) -> Column:
 
 
 def running(df: DataFrame, partition_by: list[str], order_by: list[Column],
-            bucket: Column, specs: list[Running]) -> DataFrame:
+            bucket: Column, specs: list[Running], fan_in: int = 4096) -> DataFrame:
     """Add one column per spec holding its running aggregate.
 
     ``partition_by`` columns must be non-null.  ``bucket`` must not decrease
-    along ``order_by`` within a partition.
+    along ``order_by`` within a partition.  Without ``partition_by`` the
+    bucket totals are carried in two levels of ``fan_in`` buckets, so no task
+    ever orders more than the bucket table divided by ``fan_in``.
     """
     values = {f"_scan_v{i}": s.value for i, s in enumerate(specs)}
     base = df.withColumn(_BUCKET, bucket).withColumns(values)
@@ -60,16 +62,10 @@ def running(df: DataFrame, partition_by: list[str], order_by: list[Column],
 
     per_bucket = base.groupBy(*keys).agg(
         *[_AGG[s.how](f"_scan_v{i}").alias(f"_scan_b{i}") for i, s in enumerate(specs)])
-    by_bucket = (Window.partitionBy(*partition_by) if partition_by else Window).orderBy(_BUCKET)
-    carried = []
-    for i, s in enumerate(specs):
-        if s.frame in ("before", "upto"):
-            frame = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-        else:
-            frame = by_bucket.rowsBetween(1, Window.unboundedFollowing)
-        carried.append(_AGG[s.how](f"_scan_b{i}").over(frame).alias(f"_scan_c{i}"))
-    carry = per_bucket.select(*keys, *carried)
-
+    if partition_by:
+        carry = _carry(per_bucket, partition_by, _BUCKET, specs, "_scan_b")
+    else:
+        carry = _global_carry(per_bucket, specs, fan_in)
     joined = base.join(carry, on=keys, how="inner")
     within = Window.partitionBy(*keys).orderBy(*order_by)
     bounds = {
@@ -87,6 +83,49 @@ def running(df: DataFrame, partition_by: list[str], order_by: list[Column],
     return result.drop(*drop)
 
 
+def _frame(w, frame: str):
+    if frame in ("before", "upto"):
+        return w.rowsBetween(Window.unboundedPreceding, -1)
+    return w.rowsBetween(1, Window.unboundedFollowing)
+
+
+def _carry(table: DataFrame, partition_by: list[str], order_col: str, specs: list[Running],
+           prefix: str) -> DataFrame:
+    """Per row of ``table``, each spec's aggregate over the rows strictly before (or after) it."""
+    w = (Window.partitionBy(*partition_by) if partition_by else Window).orderBy(order_col)
+    carried = [_AGG[s.how](f"{prefix}{i}").over(_frame(w, s.frame)).alias(f"_scan_c{i}")
+               for i, s in enumerate(specs)]
+    return table.select(*partition_by, order_col, *carried)
+
+
+def _global_carry(per_bucket: DataFrame, specs: list[Running], fan_in: int) -> DataFrame:
+    """Carry-in per bucket with no partition key, in two levels.
+
+    Buckets are grouped into blocks of ``fan_in``.  The block totals are
+    carried first (one small ordered table), then each block carries its own
+    buckets in parallel and adds the block's carry-in.
+    """
+    blocked = per_bucket.withColumn("_scan_block", F.floor(F.col(_BUCKET) / F.lit(fan_in)))
+    block_totals = blocked.groupBy("_scan_block").agg(
+        *[_AGG[s.how](f"_scan_b{i}").alias(f"_scan_k{i}") for i, s in enumerate(specs)])
+    block_carry = _carry(block_totals, [], "_scan_block", specs, "_scan_k").select(
+        "_scan_block", *[F.col(f"_scan_c{i}").alias(f"_scan_o{i}") for i in range(len(specs))])
+    inner = _carry(blocked.withColumnRenamed(_BUCKET, "_scan_inner"), ["_scan_block"], "_scan_inner",
+                   specs, "_scan_b").withColumnRenamed("_scan_inner", _BUCKET)
+    joined = inner.join(block_carry, "_scan_block", "left")
+    return joined.select(_BUCKET, *[
+        _combine_outer(s.how, F.col(f"_scan_o{i}"), F.col(f"_scan_c{i}")).alias(f"_scan_c{i}")
+        for i, s in enumerate(specs)])
+
+
+def _combine_outer(how: str, outer: Column, inner: Column) -> Column:
+    """Combine two carry-ins, keeping NULL when both are empty."""
+    if how == "sum":
+        return F.when(outer.isNull() & inner.isNull(), F.lit(None)).otherwise(
+            F.coalesce(outer, F.lit(0)) + F.coalesce(inner, F.lit(0)))
+    return F.greatest(outer, inner) if how == "max" else F.least(outer, inner)
+
+
 def time_bucket(ts: str | Column, seconds: int) -> Column:
     """Bucket number of a timestamp: whole ``seconds``-wide slices since the epoch."""
     col = F.col(ts) if isinstance(ts, str) else ts

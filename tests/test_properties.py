@@ -57,3 +57,24 @@ def test_sliding_sums_total_is_rows_times_overlap(spark):
     df = spark.createDataFrame(rows, "k INT, t BIGINT").withColumn("ts", F.timestamp_seconds("t"))
     total = sliding_counts(df, ["k"], 3600, 5, "n").agg(F.sum("n")).first()[0]
     assert total == 200 * 720
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(0, 10_000), min_size=1, max_size=80), st.integers(1, 7), st.integers(2, 4))
+def test_global_scan_in_two_levels_equals_plain_window(spark, times, rows_per_bucket, fan_in):
+    data = [(i, t) for i, t in enumerate(times)]
+    df = spark.createDataFrame(data, "seq BIGINT, t BIGINT")
+    ours = running(df, [], [F.col("seq")], F.floor(F.col("seq") / F.lit(rows_per_bucket)), [
+        Running("mx_before", F.col("t"), "max", "before"),
+        Running("s_upto", F.col("t"), "sum", "upto"),
+        Running("mn_after", F.col("t"), "min", "after"),
+    ], fan_in=fan_in)
+    w = Window.orderBy("seq")
+    plain = df.select(
+        "seq",
+        F.max("t").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("mx_before"),
+        F.sum("t").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s_upto"),
+        F.min("t").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("mn_after"))
+    cols = ["seq", "mx_before", "s_upto", "mn_after"]
+    assert sorted(tuple(r) for r in ours.select(*cols).collect()) == \
+        sorted(tuple(r) for r in plain.select(*cols).collect())
