@@ -45,7 +45,7 @@ def test_slot_hash_wraps_like_32_bit_arithmetic(spark):
     ids = [9000001, 10100017, 2**62 + 12345, 123456789012345]
     b = read(spark, "behavior_log", [(u, 1, 1, "pv", T0) for u in ids])
 
-    def reference(u, bits):
+    def wrapped_hash(u, bits):
         h = 0
         for ch in str(u):
             h = (h * 61 + ord(ch)) & 0xFFFFFFFF
@@ -53,7 +53,7 @@ def test_slot_hash_wraps_like_32_bit_arithmetic(spark):
 
     for bits in (2, 4, 1 << 20, 1 << 30):
         got = {r.user_id: r.slot for r in visitors.visitor_hash_slots(b, bits=bits).collect()}
-        assert got == {u: reference(u, bits) for u in ids}
+        assert got == {u: wrapped_hash(u, bits) for u in ids}
 
 
 def test_running_visitors_counts_new_slots_in_order(spark):
