@@ -654,28 +654,34 @@ tx_match_job = PairJob(
 # --- Hot pages with revisions and a late-lines table ------------------------
 
 PAGE_RANK_SCHEMA = "window_end timestamp, rank int, url string, hits bigint"
-PAGE_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, url string, hits bigint"
 
 
 class _RerankTouched:
-    """``foreachBatch`` body: store the updated counts, then re-rank every window they touch.
+    """``foreachBatch`` body: revise the ranking of every window whose counts changed.
 
-    Counts only grow, so a window's ranking is revised by upserting its rows
-    keyed by (window_end, rank).
+    Counts only grow.  A URL outside a window's current top five that did not
+    change still has five URLs above it, so the new top five comes from the
+    old ranking rows plus the URLs updated in this batch.  Only the ranking
+    table (at most five rows per window) is read back, never the full counts.
+    Rankings are upserted by (window_end, rank).
     """
 
     def __init__(self, work_dir: str):
-        self.counts = BatchTable(f"{work_dir}/page_counts")
         self.ranks = BatchTable(f"{work_dir}/output")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        self.counts.write(batch, batch_id)
-        touched = self.counts.read(spark, f"{PAGE_COUNT_SCHEMA}, batch_id bigint").where(
-            F.col("batch_id") == batch_id).select("window_end").distinct()
-        current = latest_per_key(
-            self.counts.read(spark, f"{PAGE_COUNT_SCHEMA}, batch_id bigint")
-            .join(touched, "window_end", "left_semi"), ["window_end", "url"])
+        if self.ranks.has(spark, batch_id):
+            return
+        changed = batch.select("window_end", "url", "hits")
+        candidates = changed
+        if self.ranks.exists(spark):
+            old = latest_per_key(self.ranks.read(spark, f"{PAGE_RANK_SCHEMA}, batch_id bigint")
+                                 .where(F.col("batch_id") < batch_id), ["window_end", "rank"])
+            touched = changed.select("window_end").distinct()
+            candidates = changed.unionByName(
+                old.join(touched, "window_end", "left_semi").select("window_end", "url", "hits"))
+        current = candidates.groupBy("window_end", "url").agg(F.max("hits").alias("hits"))
         ranked = top_n(current, ["window_end"], [F.desc("hits"), F.asc("url")], TOP)
         self.ranks.write(ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "url", "hits"),
                          batch_id)

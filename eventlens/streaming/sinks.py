@@ -29,6 +29,10 @@ class BatchTable:
     def _final(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
+    def exists(self, spark: SparkSession) -> bool:
+        fs, p = _hadoop_path(spark, self.path)
+        return fs.exists(p)
+
     def has(self, spark: SparkSession, batch_id: int) -> bool:
         fs, p = _hadoop_path(spark, self._final(batch_id))
         return fs.exists(p)
