@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eventlens.operators.lateness import with_high_water
 from eventlens.streaming.sinks import BatchTable
@@ -28,9 +28,11 @@ class ArrivalTagger:
     """``foreachBatch`` body that tags valid rows with their arrival high-water mark."""
 
     def __init__(self, reader: Callable[[DataFrame], DataFrame], work_dir: str,
-                 rejects: Callable[[DataFrame], DataFrame] | None = None):
+                 rejects: Callable[[DataFrame], DataFrame] | None = None,
+                 shape: Callable[[DataFrame], DataFrame] | None = None):
         self.reader = reader
         self.rejects = rejects
+        self.shape = shape
         self.tagged = BatchTable(f"{work_dir}/tagged")
         self.state = BatchTable(f"{work_dir}/high_water")
         self.quarantine = BatchTable(f"{work_dir}/quarantine")
@@ -51,6 +53,8 @@ class ArrivalTagger:
         inside = with_high_water(valid, "_hw")
         hw = F.col("_hw") if prev is None else F.greatest(F.col("_hw"), F.lit(prev))
         tagged = inside.withColumn("hw_us", hw).drop("_hw").withColumn("_marker", F.lit(False))
+        if self.shape is not None:
+            tagged = self.shape(tagged)
         # One file per tagging batch: the next stage reads one file per
         # micro-batch, oldest first, so it sees batches in arrival order.
         self.tagged.write(tagged.repartition(1), batch_id)
@@ -64,21 +68,33 @@ class ArrivalTagger:
 
 def start_tagging(raw_stream: DataFrame, reader: Callable[[DataFrame], DataFrame], work_dir: str,
                   rejects: Callable[[DataFrame], DataFrame] | None = None, available_now: bool = True,
-                  interval: str = "10 seconds"):
-    """Start the tagging query; its progress lives in ``work_dir/checkpoints/tagging``."""
-    writer = (raw_stream.writeStream.foreachBatch(ArrivalTagger(reader, work_dir, rejects))
+                  interval: str = "10 seconds", shape: Callable[[DataFrame], DataFrame] | None = None):
+    """Start the tagging query; its progress lives in ``work_dir/checkpoints/tagging``.
+
+    ``shape``, when given, turns each batch of tagged rows into what the job's
+    second query reads, for example per-batch partial counts.
+    """
+    writer = (raw_stream.writeStream.foreachBatch(ArrivalTagger(reader, work_dir, rejects, shape))
               .option("checkpointLocation", f"{work_dir}/checkpoints/tagging"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def tagged_schema(reader_output: DataFrame) -> str:
+def _tagged_rows(rows: DataFrame, hw: Column, marker: bool) -> DataFrame:
+    return rows.withColumn("hw_us", hw.cast("bigint")).withColumn("_marker", F.lit(marker))
+
+
+def tagged_schema(reader_output: DataFrame, shape: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """DDL schema of the tagged table for rows shaped like ``reader_output``."""
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in reader_output.schema.fields]
-    return ", ".join([*fields, "hw_us bigint", "_marker boolean", "batch_id bigint"])
+    empty = _tagged_rows(reader_output, F.lit(None), False)
+    if shape is not None:
+        empty = shape(empty)
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in empty.schema.fields]
+    return ", ".join([*fields, "batch_id bigint"])
 
 
-def close_input(spark: SparkSession, work_dir: str, reader_output: DataFrame, table: str = "tagged") -> None:
+def close_input(spark: SparkSession, work_dir: str, reader_output: DataFrame, table: str = "tagged",
+                shape: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Mark the end of a bounded input so every open window closes.
 
     Two marker batches follow the last real batch.  The first moves the
@@ -87,20 +103,21 @@ def close_input(spark: SparkSession, work_dir: str, reader_output: DataFrame, ta
     count.
     """
     target = BatchTable(f"{work_dir}/{table}")
-    existing = [int(r[0]) for r in target.read(spark, tagged_schema(reader_output))
+    existing = [int(r[0]) for r in target.read(spark, tagged_schema(reader_output, shape))
                 .select("batch_id").distinct().collect()]
     base = max(existing, default=-1) + 1
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in reader_output.schema.fields
              if f.name != "ts"]
     for k in range(2):
-        marker = spark.range(1).select(
-            *nulls, F.to_timestamp(F.lit(END_OF_INPUT_TS)).alias("ts"),
-            F.lit(None).cast("bigint").alias("hw_us"), F.lit(True).alias("_marker"))
-        target.write(marker.select(*reader_output.columns, "hw_us", "_marker").repartition(1), base + k)
+        marker = spark.range(1).select(*nulls, F.to_timestamp(F.lit(END_OF_INPUT_TS)).alias("ts"))
+        marker = _tagged_rows(marker.select(*reader_output.columns), F.lit(None), True)
+        if shape is not None:
+            marker = shape(marker)
+        target.write(marker.repartition(1), base + k)
 
 
 def read_tagged(spark: SparkSession, work_dir: str, reader_output: DataFrame,
-                table: str = "tagged") -> DataFrame:
+                table: str = "tagged", shape: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The tagged rows as a stream, one tagging batch after another."""
-    return (spark.readStream.schema(tagged_schema(reader_output))
+    return (spark.readStream.schema(tagged_schema(reader_output, shape))
             .option("maxFilesPerTrigger", 1).parquet(f"{work_dir}/{table}"))

@@ -22,7 +22,8 @@ from eventlens.sources import readers
 from eventlens.streaming.arrival import close_input, read_tagged, start_tagging
 from eventlens.streaming.ordered import ordered_detector, to_timestamp_us
 from eventlens.streaming.sinks import BatchTable, latest_per_key
-from eventlens.streaming.windows import exploded_windows, window_counts
+from eventlens.streaming.windows import (contribution_counts, exploded_windows, window_contributions,
+                                          window_counts)
 
 HOUR_S = 3600
 MICROS_PER_S = 1_000_000
@@ -36,6 +37,7 @@ class Job:
     build: Callable[[DataFrame, str], "object"]
     result: Callable[[SparkSession, str], DataFrame]
     output_mode: str = "append"
+    shape: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _reader(table: str):
@@ -52,11 +54,11 @@ def _empty_reader_output(spark: SparkSession, table: str, raw_schema) -> DataFra
 
 def run_bounded(spark: SparkSession, job: Job, raw_stream: DataFrame, work_dir: str) -> DataFrame:
     """Replay a finite raw stream through ``job`` to its end and return the result table."""
-    tagging = start_tagging(raw_stream, _reader(job.table), work_dir, _rejects(job.table))
+    tagging = start_tagging(raw_stream, _reader(job.table), work_dir, _rejects(job.table), shape=job.shape)
     tagging.awaitTermination()
-    shape = _empty_reader_output(spark, job.table, raw_stream.schema)
-    close_input(spark, work_dir, shape)
-    built = job.build(read_tagged(spark, work_dir, shape), work_dir)
+    rows = _empty_reader_output(spark, job.table, raw_stream.schema)
+    close_input(spark, work_dir, rows, shape=job.shape)
+    built = job.build(read_tagged(spark, work_dir, rows, shape=job.shape), work_dir)
     for name, writer, mode in _named(built, job.output_mode):
         query = (writer.option("checkpointLocation", f"{work_dir}/checkpoints/{name}")
                  .outputMode(mode).trigger(availableNow=True).start())
@@ -73,9 +75,9 @@ def start(spark: SparkSession, job: Job, raw_stream: DataFrame, work_dir: str,
           interval: str = "10 seconds"):
     """Run ``job`` continuously; returns the tagging and the windowed query."""
     tagging = start_tagging(raw_stream, _reader(job.table), work_dir, _rejects(job.table),
-                            available_now=False, interval=interval)
-    shape = _empty_reader_output(spark, job.table, raw_stream.schema)
-    built = job.build(read_tagged(spark, work_dir, shape), work_dir)
+                            available_now=False, interval=interval, shape=job.shape)
+    rows = _empty_reader_output(spark, job.table, raw_stream.schema)
+    built = job.build(read_tagged(spark, work_dir, rows, shape=job.shape), work_dir)
     queries = [writer.option("checkpointLocation", f"{work_dir}/checkpoints/{name}")
                .outputMode(mode).trigger(processingTime=interval).start()
                for name, writer, mode in _named(built, job.output_mode)]
@@ -217,26 +219,37 @@ MARKET_SCHEMA = ("window_start timestamp, window_end timestamp, channel string,
                  "event_count bigint")
 
 
-def _channel_counts(tagged: DataFrame) -> DataFrame:
-    counts = window_counts(tagged, ["channel", "behavior"], MARKET_SIZE_S, MARKET_SLIDE_S, "event_count",
-                           keep=F.col("behavior") != "UNINSTALL")
+def _channel_contributions(tagged: DataFrame) -> DataFrame:
+    return window_contributions(tagged, ["channel", "behavior"], MARKET_SIZE_S, MARKET_SLIDE_S,
+                                keep=F.col("behavior") != "UNINSTALL")
+
+
+def _total_contributions(tagged: DataFrame) -> DataFrame:
+    return window_contributions(tagged, [], MARKET_SIZE_S, MARKET_SLIDE_S,
+                                keep=F.col("behavior") != "INSTALL")
+
+
+def _channel_counts(contributions: DataFrame) -> DataFrame:
+    counts = contribution_counts(contributions, ["channel", "behavior"], MARKET_SIZE_S, MARKET_SLIDE_S,
+                                 "event_count")
     return counts.select("window_start", "window_end", "channel", "behavior", "event_count")
 
 
-def _total_counts(tagged: DataFrame) -> DataFrame:
-    counts = window_counts(tagged, [], MARKET_SIZE_S, MARKET_SLIDE_S, "event_count",
-                           keep=F.col("behavior") != "INSTALL", keep_columns=("behavior",))
+def _total_counts(contributions: DataFrame) -> DataFrame:
+    counts = contribution_counts(contributions, [], MARKET_SIZE_S, MARKET_SLIDE_S, "event_count")
     return counts.select("window_start", "window_end", F.lit("total").alias("channel"),
                          F.lit("total").alias("behavior"), "event_count")
 
 
+# The 720 windows per row are reached from per-batch partial counts, so the
+# stream expands (key, window range) groups instead of single rows.
 channel_marketing_job = Job(
-    "market_events", lambda tagged, work_dir: _file_sink(_channel_counts(tagged), work_dir),
-    _file_result(MARKET_SCHEMA))
+    "market_events", lambda contributions, work_dir: _file_sink(_channel_counts(contributions), work_dir),
+    _file_result(MARKET_SCHEMA), shape=_channel_contributions)
 
 total_marketing_job = Job(
-    "market_events", lambda tagged, work_dir: _file_sink(_total_counts(tagged), work_dir),
-    _file_result(MARKET_SCHEMA))
+    "market_events", lambda contributions, work_dir: _file_sink(_total_counts(contributions), work_dir),
+    _file_result(MARKET_SCHEMA), shape=_total_contributions)
 
 # --- Visitors --------------------------------------------------------------
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventlens.functions.timefmt import MICROS
-from eventlens.operators.windows import window_ends_of
+from eventlens.operators.windows import floor_div, window_ends_of
 
 
 def exploded_windows(tagged: DataFrame, size_s: int, slide_s: int, columns: list[str],
@@ -54,3 +54,42 @@ def window_counts(tagged: DataFrame, keys: list[str], size_s: int, slide_s: int,
     counts = rows.groupBy("window_end", *keys).agg(F.count(F.lit(1)).alias(count_col))
     return counts.select((F.col("window_end") - F.expr(f"INTERVAL {size_s} SECONDS")).alias("window_start"),
                          "window_end", *keys, count_col)
+
+
+def window_contributions(tagged: DataFrame, keys: list[str], size_s: int, slide_s: int,
+                         keep: Column | None = None, allowed_us: int = 0) -> DataFrame:
+    """Partial counts of one batch of tagged rows: ``*keys, _marker, k_lo, k_hi, n``.
+
+    Each row counts in the windows with index ``k_lo..k_hi`` (start = index *
+    slide): those holding its event time whose end, plus ``allowed_us``, is
+    after its high-water mark.  Rows sharing a key and a range are counted
+    once here, in the batch stage, so the stream explodes groups rather than
+    rows.  End-of-input markers are kept as their own groups.
+    """
+    size_us, slide_us = size_s * MICROS, slide_s * MICROS
+    t = F.unix_micros("ts")
+    lo = floor_div(t - F.lit(size_us), slide_us) + 1
+    hi = floor_div(t, slide_us)
+    counted_from = floor_div(F.col("hw_us") - F.lit(size_us + allowed_us), slide_us) + 1
+    k_lo = F.when(F.col("hw_us").isNull(), lo).otherwise(F.greatest(lo, counted_from))
+    rows = tagged.where(F.col("_marker") | keep) if keep is not None else tagged
+    groups = rows.groupBy(*keys, "_marker", k_lo.alias("k_lo"), hi.alias("k_hi")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return groups.where(F.col("k_lo") <= F.col("k_hi"))
+
+
+def contribution_counts(contributions: DataFrame, keys: list[str], size_s: int, slide_s: int,
+                        count_col: str, allowed_us: int = 0) -> DataFrame:
+    """Streaming window counts from :func:`window_contributions`, for append mode.
+
+    The watermark rule is that of :func:`exploded_windows`.  Marker groups stay
+    in the aggregate and never close.
+    """
+    size_us, slide_us = size_s * MICROS, slide_s * MICROS
+    rows = contributions.select(*keys, "n", F.explode(F.sequence("k_lo", "k_hi")).alias("_k"))
+    delay_s = size_s + allowed_us // MICROS + 1
+    rows = (rows.withColumn("window_end", F.timestamp_micros(F.col("_k") * F.lit(slide_us) + F.lit(size_us)))
+            .withWatermark("window_end", f"{delay_s} seconds"))
+    counts = rows.groupBy("window_end", *keys).agg(F.sum("n").cast("bigint").alias(count_col))
+    return counts.select((F.col("window_end") - F.expr(f"INTERVAL {size_s} SECONDS")).alias("window_start"),
+                         "window_end", *keys, count_col)
