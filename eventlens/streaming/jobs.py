@@ -132,9 +132,12 @@ def _is_view():
     return F.col("behavior") == "pv"
 
 
-def _item_counts(tagged: DataFrame) -> DataFrame:
-    return window_counts(tagged, ["item_id"], ITEM_SIZE_S, ITEM_SLIDE_S, "view_count",
-                         keep=_is_view(), keep_columns=("behavior",))
+def _item_contributions(tagged: DataFrame) -> DataFrame:
+    return window_contributions(tagged, ["item_id"], ITEM_SIZE_S, ITEM_SLIDE_S, keep=_is_view())
+
+
+def _item_counts(contributions: DataFrame) -> DataFrame:
+    return contribution_counts(contributions, ["item_id"], ITEM_SIZE_S, ITEM_SLIDE_S, "view_count")
 
 
 ITEM_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, item_id bigint, view_count bigint"
@@ -142,7 +145,7 @@ ITEM_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, item_id bigi
 item_view_counts_job = Job(
     "behavior_log",
     lambda tagged, work_dir: _file_sink(_item_counts(tagged), work_dir),
-    _file_result(ITEM_COUNTS_SCHEMA))
+    _file_result(ITEM_COUNTS_SCHEMA), shape=_item_contributions)
 
 
 def _rank_items(batch: DataFrame) -> DataFrame:
@@ -153,7 +156,8 @@ def _rank_items(batch: DataFrame) -> DataFrame:
 hot_items_job = Job(
     "behavior_log",
     lambda tagged, work_dir: _each_batch(_item_counts(tagged), work_dir, _rank_items),
-    _batch_result("window_end timestamp, rank int, item_id bigint, view_count bigint"))
+    _batch_result("window_end timestamp, rank int, item_id bigint, view_count bigint"),
+    shape=_item_contributions)
 
 # The ranking stated in SQL over each batch of closed-window counts.
 RANKING_SQL = """
@@ -210,7 +214,7 @@ hot_items_table_job = Job(
     lambda tagged, work_dir: _each_batch(
         _item_counts(tagged).select("item_id", F.col("view_count").alias("cnt"), "window_end"),
         work_dir, _SqlRanking("item_count_table")),
-    _changelog_result)
+    _changelog_result, shape=_item_contributions)
 
 # --- Marketing -------------------------------------------------------------
 
@@ -297,12 +301,22 @@ def _page_counts(tagged: DataFrame) -> DataFrame:
                          allowed_us=PAGE_ALLOWED_US, append=False)
 
 
+def _page_contributions(tagged: DataFrame) -> DataFrame:
+    return window_contributions(tagged, ["url"], PAGE_SIZE_S, PAGE_SLIDE_S, allowed_us=PAGE_ALLOWED_US)
+
+
+def _page_contribution_counts(contributions: DataFrame) -> DataFrame:
+    return contribution_counts(contributions, ["url"], PAGE_SIZE_S, PAGE_SLIDE_S, "hits",
+                               allowed_us=PAGE_ALLOWED_US, append=False)
+
+
 stream_page_counts_job = Job(
     "access_log",
-    lambda tagged, work_dir: _each_batch(_page_counts(tagged), work_dir, lambda b: b),
+    lambda contributions, work_dir: _each_batch(_page_contribution_counts(contributions), work_dir,
+                                                lambda b: b),
     _batch_result("window_start timestamp, window_end timestamp, url string, hits bigint",
                   ["window_end", "url"]),
-    output_mode="update")
+    output_mode="update", shape=_page_contributions)
 
 # --- Ordered detectors -----------------------------------------------------
 
@@ -765,7 +779,7 @@ class _CapBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         passed = batch.where(F.col("kind") == "pass").select(
             "seq", "ts", "province", "hw_us", F.lit(False).alias("_marker"))
-        self.passed.write(passed.repartition(1), batch_id)
+        self.passed.write(_province_contributions(passed).repartition(1), batch_id)
         self.blacklist.write(batch.where(F.col("kind") == "warn").select(
             "user_id", "ad_id", "click_day", F.col("seq").alias("warn_seq"), F.col("ts").alias("warned_at"),
             "day_clicks"), batch_id)
@@ -774,14 +788,19 @@ class _CapBatch:
 PROVINCE_SCHEMA = "window_end timestamp, province string, clicks bigint"
 
 
+def _province_contributions(passed: DataFrame) -> DataFrame:
+    return window_contributions(passed, ["province"], MARKET_SIZE_S, MARKET_SLIDE_S)
+
+
 def run_ad_province(spark: SparkSession, raw_stream: DataFrame, work_dir: str) -> DataFrame:
     """Replay finite ad clicks: cap, blacklist, then capped clicks per province and sliding hour.
 
     Three queries: arrival tagging, the cap (an ordered detector per user, ad
     and UTC day, whose state is dropped when the day is over), and the
     province counts over the passed clicks.  A windowed aggregate cannot
-    follow the stateful cap in one query, so the passed clicks go through a
-    table, one file per batch, in the order the cap released them.
+    follow the stateful cap in one query, so each batch of passed clicks goes
+    through a table as partial counts per (province, window range), one file
+    per batch, in the order the cap released them.
     """
     table = "ad_clicks"
     start_tagging(raw_stream, _reader(table), work_dir, _rejects(table)).awaitTermination()
@@ -794,9 +813,9 @@ def run_ad_province(spark: SparkSession, raw_stream: DataFrame, work_dir: str) -
      .option("checkpointLocation", f"{work_dir}/checkpoints/cap").trigger(availableNow=True)
      .start().awaitTermination())
     passed_shape = spark.createDataFrame([], "seq bigint, ts timestamp, province string")
-    close_input(spark, work_dir, passed_shape, table="passed")
-    passed = read_tagged(spark, work_dir, passed_shape, table="passed")
-    counts = window_counts(passed, ["province"], MARKET_SIZE_S, MARKET_SLIDE_S, "clicks")
+    close_input(spark, work_dir, passed_shape, table="passed", shape=_province_contributions)
+    passed = read_tagged(spark, work_dir, passed_shape, table="passed", shape=_province_contributions)
+    counts = contribution_counts(passed, ["province"], MARKET_SIZE_S, MARKET_SLIDE_S, "clicks")
     (counts.select("window_end", "province", "clicks").writeStream.format("parquet")
      .option("path", f"{work_dir}/output").option("checkpointLocation", f"{work_dir}/checkpoints/provinces")
      .outputMode("append").trigger(availableNow=True).start().awaitTermination())

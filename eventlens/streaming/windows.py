@@ -79,13 +79,16 @@ def window_contributions(tagged: DataFrame, keys: list[str], size_s: int, slide_
 
 
 def contribution_counts(contributions: DataFrame, keys: list[str], size_s: int, slide_s: int,
-                        count_col: str, allowed_us: int = 0) -> DataFrame:
-    """Streaming window counts from :func:`window_contributions`, for append mode.
+                        count_col: str, allowed_us: int = 0, append: bool = True) -> DataFrame:
+    """Streaming window counts from :func:`window_contributions`.
 
-    The watermark rule is that of :func:`exploded_windows`.  Marker groups stay
-    in the aggregate and never close.
+    The watermark rule is that of :func:`exploded_windows`.  In append mode
+    marker groups stay in the aggregate and never close; in update mode they
+    are dropped first, since every changed group is emitted.
     """
     size_us, slide_us = size_s * MICROS, slide_s * MICROS
+    if not append:
+        contributions = contributions.where(~F.col("_marker"))
     rows = contributions.select(*keys, "n", F.explode(F.sequence("k_lo", "k_hi")).alias("_k"))
     delay_s = size_s + allowed_us // MICROS + 1
     rows = (rows.withColumn("window_end", F.timestamp_micros(F.col("_k") * F.lit(slide_us) + F.lit(size_us)))
