@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,20 +45,26 @@ def apply_runtime_conf(spark: SparkSession) -> None:
         spark.conf.set(key, BASE_CONF[key])
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder that driver and executors share.
 
-    Streaming jobs keep their progress and state there, so it must be storage
-    every executor and a restarted driver can reach.  The location comes from
-    ``spark.checkpoint.dir``; when that is unset (a local test session) a
-    folder under the system temporary directory is used instead.
+    The location comes from ``spark.checkpoint.dir``.  Only a local session
+    without that setting gets a folder under the temporary directory.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to shared storage for this job")
-        base = os.path.join(os.environ.get("TMPDIR", "/tmp"), "eventlens-checkpoints")
+        base = tempfile.mkdtemp(prefix="eventlens-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return base
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint folder.
+
+    Streaming jobs keep their progress and state there, so it must be storage
+    every executor and a restarted driver can reach.
+    """
+    return f"{use_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
