@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.arrow_text import byte_slices, mix, word_hashes
+from eventlens.llm.id_filter import is_marked, leading_bits
 from eventlens.session import shared_dir
 
 WINDOW = 10
-#: Terms are told apart by this many bits when the index is built: a filter of 1 MiB however many there are.
-FILTER_BITS = 23
 
 
 def item_words(items: DataFrame) -> DataFrame:
@@ -36,28 +35,15 @@ def item_words(items: DataFrame) -> DataFrame:
     return texts.select(F.xxhash64("text").alias("item"), words(F.col("text")).alias("words")).where(F.size("words") > 0)
 
 
-def term_filter(items: DataFrame) -> np.ndarray:
-    """Which values of a term hash's leading bits occur in the items."""
-    value = F.shiftrightunsigned("term", 64 - FILTER_BITS) + 1  # bitmaps count from 1
-    parts = (items.select(F.explode("words").alias("term")).groupBy(F.bitmap_bucket_number(value).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits")).collect())
-    marks = np.zeros(1 << FILTER_BITS, bool)
-    for part, bits in parts:
-        found = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
-        marks[(part - 1) * 8 * len(bits) + found] = True
-    return marks
-
-
 def build_index(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Write the index of all documents to shared storage and read it back.
 
     A posting has ``key`` (a hash of the text), ``term`` and its ``places``.  Each document also has a row
     without a term, with its ``doc_id`` and ``n_words``.
     """
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(term_filter(items)))
+    wanted = docs.sparkSession.sparkContext.broadcast(leading_bits(items.select(F.explode("words").alias("hash"))))
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
             for first, texts in byte_slices(batch.column("text")):
                 rows = batch.slice(first, len(texts))
@@ -65,7 +51,7 @@ def build_index(docs: DataFrame, items: DataFrame) -> DataFrame:
                 counts, none = np.diff(begins), pa.nulls(len(texts), pa.int64())
                 yield pa.record_batch([rows.column("doc_id"), rows.column("key"), none, pa.nulls(len(texts), pa.list_(pa.int32())),
                                        pa.array(counts)], names)
-                at = np.flatnonzero(marks[words >> np.uint64(64 - FILTER_BITS)])
+                at = np.flatnonzero(is_marked(words, wanted.value))
                 owner = np.repeat(np.arange(len(texts)), counts)[at]
                 codes, _ = pd.factorize(words[at] ^ mix(owner.astype(np.uint64) + np.uint64(1)))
                 order = np.argsort(codes, kind="stable")

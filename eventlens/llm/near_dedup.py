@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType
 
 from eventlens.llm.arrow_text import SLICE_BYTES, byte_slices, mix, word_hashes
 from eventlens.llm.grouping import verified_components
+from eventlens.llm.id_filter import may_match
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -165,13 +166,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")).distinct())
     similarity = F.arrow_udf(similarities, DoubleType())
 
+    def texts_of(nodes: DataFrame, name: str) -> DataFrame:
+        """The texts of the given ids; nearly all others are left out before they are shuffled."""
+        wanted = may_match(F.xxhash64("doc_id"), nodes.select(F.xxhash64(name).alias("hash")))
+        return texts.where(wanted).select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+
     def verify(pairs: DataFrame) -> DataFrame:
-        text = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-        both = pairs.join(text("a"), "a").join(text("b"), "b")
+        both = pairs.join(texts_of(pairs, "a"), "a").join(texts_of(pairs, "b"), "b")
         return both.where(similarity("text_a", "text_b") >= SIMILARITY).select("a", "b").distinct()
 
     def verify_blocks(blocks: DataFrame) -> DataFrame:
-        members = blocks.join(texts.withColumnRenamed("doc_id", "node"), "node")
+        members = blocks.join(texts_of(blocks, "node"), "node").select("block", "node", F.col("text_node").alias("text"))
         return members.groupBy("block").applyInArrow(links_within, "a bigint, b bigint")
 
     groups = verified_components(buckets, verify, verify_blocks)
