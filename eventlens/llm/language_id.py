@@ -133,7 +133,7 @@ class LanguageModels:
             mean = np.average(surprise, weights=n[own])
             self.limits.append((mean * (1 + SLACK), DEVIATIONS * np.sqrt(np.average((surprise - mean) ** 2, weights=n[own]))))
             self.models.append(model)
-        self.table = np.array([m.log_probability(self.known) for m in self.models]).reshape(len(self.names), -1)
+        self.table = np.array([m.log_probability(self.known) for m in self.models]).reshape(len(self.names), len(self.known))
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """One row per language, one column per gram."""
