@@ -42,13 +42,24 @@ def line_bands(lines: DataFrame) -> DataFrame:
     return least.select("line_id", "doc", F.when(F.col("m0_0").isNotNull(), bands).alias("bands"))
 
 
+def may_match(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted lines and few others, to use before an exact join.
+
+    The leading 23 bits of the wanted ids are marked in a table of at most 131,072 numbers, small enough for
+    every task however many lines there are.
+    """
+    word, bit = F.shiftrightunsigned("line_id", 47), F.shiftrightunsigned("line_id", 41).bitwiseAND(63).cast("int")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("marks"))
+    return lines.join(F.broadcast(marks), word == F.col("word")).where(F.getbit("marks", bit) == 1).drop("word", "marks")
+
+
 def line_groups(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """Components of distinct lines linked at Jaccard similarity 0.8 or more (``node``, ``component``)."""
     buckets = distinct.select(F.col("line_id").alias("node"), "doc", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = buckets.join(shared, "bucket").checkpoint()
     wanted = buckets.select(F.col("node").alias("line_id"), F.col("doc").alias("doc_id")).distinct()
-    sets = (lines.join(wanted, ["line_id", "doc_id"]).select(F.col("line_id").alias("node"), shingle_list(F.col("line")).alias("texts"))
+    sets = (may_match(lines, wanted).join(wanted, ["line_id", "doc_id"]).select(F.col("line_id").alias("node"), shingle_list(F.col("line")).alias("texts"))
             .select("node", F.array_distinct(F.transform("texts", lambda s: F.xxhash64(s))).alias("shingles"))
             .dropDuplicates(["node"]).checkpoint())
 
