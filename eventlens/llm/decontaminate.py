@@ -1,8 +1,8 @@
 """Passages of benchmark items in training documents, found by a positional inverted index.
 
-The index has the positions of every query term in every text.  For each window of an item the rarest term
-is looked up; its positions, less its offset, tell where the item would begin.  There the lists of the other
-terms are intersected, and runs of a window's length or more are exact occurrences.
+The index has the positions of every query term in every text.  For each window of an item its two rarest
+terms are looked up; their positions, less their offsets, tell where the item would begin.  Where both agree
+the lists of the other terms are intersected, and runs of a window's length or more are exact occurrences.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.arrow_text import byte_slices, mix, word_hashes
-from eventlens.llm.id_filter import is_marked, leading_bits
+from eventlens.llm.id_filter import is_marked, leading_bits, may_match
 from eventlens.session import shared_dir
 
 WINDOW = 10
@@ -71,14 +71,25 @@ def build_index(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def rarest_terms(items: DataFrame, postings: DataFrame) -> DataFrame:
-    """For every window that can occur, its rarest term and that term's offset in the item."""
+    """For every window that can occur, its two rarest terms and their offsets in the item (``length``)."""
     counts = postings.groupBy("term").agg(F.sum(F.size("places")).alias("n"))
     terms = items.select("item", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term"))
     terms = terms.join(counts, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     ahead = Window.partitionBy("item").orderBy("offset").rowsBetween(0, WINDOW - 1)
-    windows = terms.withColumn("rarest", F.min(F.struct("n", "offset", "term")).over(ahead))
+    windows = terms.withColumn("rarest", F.array_sort(F.collect_list(F.struct("n", "offset", "term")).over(ahead)))
     starts = (F.col("offset") == 0) | (F.col("offset") <= F.col("length") - WINDOW)
-    return windows.where(starts & (F.col("rarest.n") > 0)).select("item", "rarest.offset", "rarest.term").distinct()
+    return (windows.where(starts & (F.col("rarest")[0]["n"] > 0)).select("item", "length", F.explode(F.slice("rarest", 1, 2)).alias("r"))
+            .select("item", "length", "r.offset", "r.term").distinct())
+
+
+def possible_beginnings(items: DataFrame, postings: DataFrame) -> DataFrame:
+    """Where an item may begin in a text (``key``, ``item``, ``begin``): two of its rare terms are in place."""
+    rare = rarest_terms(items, postings).checkpoint()
+    found = postings.where(may_match(F.col("term"), rare.select(F.col("term").alias("hash")))).join(rare, "term")
+    found = found.select("key", "item", "length", "offset", F.explode("places").alias("place"))
+    return (found.groupBy("key", "item", "length", (F.col("place") - F.col("offset")).alias("begin"))
+            .agg(F.min("offset").alias("first"), F.max("offset").alias("last")).where("first < last OR length = 1")
+            .select("key", "item", "begin"))
 
 
 def occurrences(terms: list, begins: list) -> tuple[int, list[int]]:
@@ -110,9 +121,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = item_words(benchmark).checkpoint()
     index = build_index(docs, items)
     postings = index.where("term IS NOT NULL")
-    begins = (postings.join(rarest_terms(items, postings), "term")
-              .select("key", "item", F.explode("places").alias("place"), "offset")
-              .select("key", "item", (F.col("place") - F.col("offset")).alias("begin")).distinct().checkpoint())
+    begins = possible_beginnings(items, postings).checkpoint()
+    # equal texts share a key, and keys are hashes already
+    postings = postings.where(may_match(F.col("key"), begins.select(F.col("key").alias("hash"))))
     places = begins.join(items, "item").groupBy("key").agg(F.collect_list(F.struct("item", "begin", "words")).alias("begins"))
     # equal texts have equal postings, so one list per term is enough
     terms = (postings.join(begins.select("key").distinct(), "key", "left_semi").select("key", "term", "places").dropDuplicates(["key", "term"])
