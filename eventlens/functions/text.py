@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from eventlens.functions.timefmt import utc_text
+
 # Separator line closing each leaderboard block: 21 '=' characters.
 LEADERBOARD_RULE = "=" * 21
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def leaderboard(ranked: DataFrame, line: Column, time_col: str = "window_end",
@@ -23,7 +24,7 @@ def leaderboard(ranked: DataFrame, line: Column, time_col: str = "window_end",
         F.sort_array(F.collect_list(F.struct(F.col(rank_col).alias("r"), line.alias("l"))))
         .alias("_lines"))
     body = F.transform(F.col("_lines"), lambda x: x["l"])
-    head = F.concat(F.lit("time: "), F.date_format(time_col, TIME_FORMAT))
+    head = F.concat(F.lit("time: "), utc_text(time_col))
     text = F.array_join(
         F.concat(F.array(head), body, F.array(F.lit(LEADERBOARD_RULE))), "\n")
     return lines.select(time_col, text.alias("text"))
@@ -34,9 +35,9 @@ def login_burst_message(fail_count: Column) -> Column:
     return F.concat(F.lit("login fail in 2s for "), fail_count.cast("string"), F.lit(" times."))
 
 
-def blacklist_message() -> Column:
+def blacklist_message(cap: int = 100) -> Column:
     """Alert text of a user clicking one ad over the daily cap."""
-    return F.lit("click over 100 times today")
+    return F.lit(f"click over {cap} times today")
 
 
 def timeout_message(timeout_ts: Column) -> Column:

@@ -34,4 +34,18 @@ def parse_log_time(text: Column) -> Column:
     """
     four_digit = F.regexp_replace(text, r"^(\d{2}/\d{2}/)(\d{2}):", "$120$2:")
     shaped = text.rlike(r"^\d{2}/\d{2}/(\d{2}|\d{4}):\d{2}:\d{2}:\d{2}$")
-    return F.when(shaped, F.try_to_timestamp(four_digit, F.lit("dd/MM/yyyy:HH:mm:ss")))
+    zoned = F.concat(four_digit, F.lit(" +0000"))
+    return F.when(shaped, F.try_to_timestamp(zoned, F.lit("dd/MM/yyyy:HH:mm:ss Z")))
+
+
+def utc_day(ts: str | Column) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    seconds = F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
+def utc_text(ts: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session's time zone."""
+    second = F.pmod(F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts), F.lit(86400))
+    clock = F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.concat(utc_day(ts).cast("string"), F.lit(" "), clock)

@@ -51,8 +51,8 @@ def running(df: DataFrame, partition_by: list[str], order_by: list[Column],
             bucket: Column, specs: list[Running], fan_in: int = 4096) -> DataFrame:
     """Add one column per spec holding its running aggregate.
 
-    ``partition_by`` columns must be non-null.  ``bucket`` must not decrease
-    along ``order_by`` within a partition.  Without ``partition_by`` the
+    A null in a ``partition_by`` column is a key like any other.  ``bucket`` must
+    not decrease along ``order_by`` within a partition.  Without ``partition_by`` the
     bucket totals are carried in two levels of ``fan_in`` buckets, so no task
     ever orders more than the bucket table divided by ``fan_in``.
     """
@@ -66,7 +66,10 @@ def running(df: DataFrame, partition_by: list[str], order_by: list[Column],
         carry = _carry(per_bucket, partition_by, _BUCKET, specs, "_scan_b")
     else:
         carry = _global_carry(per_bucket, specs, fan_in)
-    joined = base.join(carry, on=keys, how="inner")
+    # null keys are keys too, so the join must match null with null
+    own = carry.select(*[F.col(k).alias(f"_scan_k_{k}") for k in keys], *[f"_scan_c{i}" for i in range(len(specs))])
+    same = [F.col(k).eqNullSafe(F.col(f"_scan_k_{k}")) for k in keys]
+    joined = base.join(own, same, "inner").drop(*[f"_scan_k_{k}" for k in keys])
     within = Window.partitionBy(*keys).orderBy(*order_by)
     bounds = {
         "before": (Window.unboundedPreceding, -1),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from eventlens.functions.timefmt import utc_day
 from eventlens.operators.scan import Running, running, time_bucket
 from eventlens.operators.windows import sliding_counts
 from eventlens.sources.readers import read_ad_log
@@ -21,7 +22,7 @@ def number_clicks(clicks: DataFrame, bucket_s: int = 3600) -> DataFrame:
     The numbering is a bucketed running count, so a user who clicks one ad
     all day long is spread over hourly buckets instead of one task.
     """
-    dated = clicks.withColumn("click_day", F.to_date("ts"))
+    dated = clicks.withColumn("click_day", utc_day("ts"))
     numbered = running(dated, GROUP, [F.col("ts"), F.col("seq")], time_bucket("ts", bucket_s),
                        [Running("click_no", F.lit(1), "sum", "upto"),
                         Running("_later", F.lit(1), "sum", "after")])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.functions.hashing import DEFAULT_BITS, slot
+from eventlens.functions.timefmt import utc_day
 from eventlens.operators.scan import Running, running, time_bucket
 from eventlens.operators.windows import window_end_of
 from eventlens.plans.items import views
@@ -28,7 +29,7 @@ def unique_visitors(behavior: DataFrame) -> DataFrame:
 
 def daily_unique_visitors(behavior: DataFrame) -> DataFrame:
     """Distinct viewing users and view rows per UTC day: ``view_day, visitors, views``."""
-    return (views(behavior).groupBy(F.to_date("ts").alias("view_day"))
+    return (views(behavior).groupBy(utc_day("ts").alias("view_day"))
             .agg(F.count_distinct("user_id").alias("visitors"), F.count(F.lit(1)).alias("views")))
 
 
@@ -50,6 +51,7 @@ def unique_visitors_bitmap(behavior: DataFrame, bits: int = DEFAULT_BITS) -> Dat
     per_bucket = (_hourly_views(behavior)
                   .select("window_end", F.bitmap_bucket_number(s).alias("_bucket"),
                           F.bitmap_bit_position(s).alias("_pos"))
+                  .distinct()  # bitmaps are built by sorting, so only distinct slots reach them
                   .groupBy("window_end", "_bucket")
                   .agg(F.bitmap_count(F.bitmap_construct_agg("_pos")).alias("_n")))
     return per_bucket.groupBy("window_end").agg(F.sum("_n").cast("bigint").alias("visitor_slots"))

@@ -11,7 +11,7 @@ address and topic name are required arguments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 FIELDS = ("user_id", "item_id", "category_id", "behavior", "epoch_s")
 
@@ -24,15 +24,11 @@ def behavior_values(behavior: DataFrame) -> DataFrame:
     return behavior.select("seq", value.alias("value"))
 
 
-def parse_values(messages: DataFrame, offset_col: str = "offset") -> DataFrame:
-    """Parse message values back into behaviour rows, keeping only well-formed ones.
-
-    A value is well formed when it has exactly five fields, the first three
-    and the fifth are integers and the fourth is non-empty.  Returns
-    ``user_id, item_id, category_id, behavior, ts, msg_offset``.
-    """
+def _typed(messages: DataFrame, offset_col: str) -> tuple[DataFrame, Column]:
+    """Messages with their fields as columns, and whether each is well formed."""
     parts = F.split(F.col("value").cast("string"), ",", -1)
     typed = messages.select(
+        F.col("value").cast("string").alias("value"),
         F.size(parts).alias("_n"),
         F.get(parts, 0).try_cast("bigint").alias("user_id"),
         F.get(parts, 1).try_cast("bigint").alias("item_id"),
@@ -42,17 +38,29 @@ def parse_values(messages: DataFrame, offset_col: str = "offset") -> DataFrame:
         F.col(offset_col).cast("bigint").alias("msg_offset"))
     ok = ((F.col("_n") == 5) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
           & F.col("category_id").isNotNull() & (F.col("behavior") != "") & F.col("_epoch").isNotNull())
-    return typed.where(F.coalesce(ok, F.lit(False))).select(
+    return typed, F.coalesce(ok, F.lit(False))
+
+
+def parse_values(messages: DataFrame, offset_col: str = "offset") -> DataFrame:
+    """Parse message values back into behaviour rows, keeping only well-formed ones.
+
+    A value is well formed when it has exactly five fields, the first three
+    and the fifth are integers and the fourth is non-empty.  Returns
+    ``user_id, item_id, category_id, behavior, ts, msg_offset``.
+    """
+    typed, ok = _typed(messages, offset_col)
+    return typed.where(ok).select(
         "user_id", "item_id", "category_id", "behavior", F.timestamp_seconds("_epoch").alias("ts"),
         "msg_offset")
 
 
 def unparsable_values(messages: DataFrame, offset_col: str = "offset") -> DataFrame:
-    """Messages that :func:`parse_values` rejects: ``msg_offset, value``."""
-    good = parse_values(messages, offset_col).select("msg_offset")
-    return (messages.select(F.col(offset_col).cast("bigint").alias("msg_offset"),
-                            F.col("value").cast("string").alias("value"))
-            .join(good, "msg_offset", "left_anti"))
+    """Messages that :func:`parse_values` rejects: ``msg_offset, value``.
+
+    Judged row by row, since offsets repeat across a topic's partitions; works on streams too.
+    """
+    typed, ok = _typed(messages, offset_col)
+    return typed.where(~ok).select("msg_offset", "value")
 
 
 def publish(values: DataFrame, brokers: str, topic: str) -> None:

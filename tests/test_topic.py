@@ -27,3 +27,9 @@ def test_malformed_values_are_set_aside(spark):
     messages = spark.createDataFrame(list(enumerate(values)), "offset BIGINT, value STRING")
     assert [r.msg_offset for r in topic.parse_values(messages).collect()] == [0]
     assert sorted(r.msg_offset for r in topic.unparsable_values(messages).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_rejects_are_found_among_equal_offsets_of_other_partitions(spark):
+    # Made-up message values; offsets count anew in every partition.
+    messages = spark.createDataFrame([(0, "1,2,3,pv,1709510400"), (0, "broken"), (1, None)], "offset BIGINT, value STRING")
+    assert sorted(r.msg_offset for r in topic.unparsable_values(messages).collect()) == [0, 1]
