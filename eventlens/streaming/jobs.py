@@ -21,7 +21,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.sources import readers
 from eventlens.streaming.arrival import close_input, read_tagged, start_tagging
 from eventlens.streaming.ordered import ordered_detector, to_timestamp_us
-from eventlens.streaming.sinks import BatchTable, latest_per_key
+from eventlens.streaming.sinks import BatchTable, latest_per_key, persisted
 from eventlens.streaming.windows import (contribution_counts, exploded_windows, window_contributions,
                                           window_counts)
 
@@ -396,8 +396,9 @@ class _SplitByResult:
         self.side = BatchTable(f"{work_dir}/side_output")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.main.write(batch.where(F.col("result") == "paid"), batch_id)
-        self.side.write(batch.where(F.col("result") != "paid"), batch_id)
+        with persisted(batch) as rows:
+            self.main.write(rows.where(F.col("result") == "paid"), batch_id)
+            self.side.write(rows.where(F.col("result") != "paid"), batch_id)
 
 
 def _create_pay_result(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -511,9 +512,9 @@ class _SettleBatch:
         self.side = BatchTable(f"{work_dir}/side_output")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        settled = settle(batch)
-        self.main.write(settled.where(F.col("status").isin(*self.MAIN)), batch_id)
-        self.side.write(settled.where(~F.col("status").isin(*self.MAIN)), batch_id)
+        with persisted(settle(batch)) as settled:
+            self.main.write(settled.where(F.col("status").isin(*self.MAIN)), batch_id)
+            self.side.write(settled.where(~F.col("status").isin(*self.MAIN)), batch_id)
 
 
 def _status_result(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -645,7 +646,7 @@ def _reconciled(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     pays = orders.where(F.col("_marker") | F.col("tx_id").isNotNull()).select(
         "tx_id", "seq", "ts", "hw_us", "_marker", F.lit("pay").alias("side"))
     recs = receipts.select("tx_id", "seq", "ts", "hw_us", "_marker", F.lit("receipt").alias("side"))
-    return ordered_detector(pays.unionByName(recs), "tx_id", ["side"], _reconcile_step, RECON_SCHEMA,
+    return ordered_detector([pays, recs], "tx_id", ["side"], _reconcile_step, RECON_SCHEMA,
                             late_s=None, delay_s=3600)
 
 
@@ -658,8 +659,9 @@ class _RouteByStatus:
         self.tables = {s: BatchTable(f"{work_dir}/{s}") for s in self.STATUSES}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        for status, table in self.tables.items():
-            table.write(batch.where(F.col("status") == status), batch_id)
+        with persisted(batch) as rows:
+            for status, table in self.tables.items():
+                table.write(rows.where(F.col("status") == status), batch_id)
 
 
 def _routed_result(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -32,10 +33,13 @@ STATE_SCHEMA = "machine STRING, pending STRING"
 Step = Callable[[dict, list, int], tuple[dict, list, int | None]]
 
 
-def ordered_detector(tagged: DataFrame, key: str | list[str], payload: list[str], step: Step,
+def ordered_detector(tagged: DataFrame | list[DataFrame], key: str | list[str], payload: list[str], step: Step,
                      output_schema: str, late_s: float | None, delay_s: int) -> DataFrame:
     """Run ``step`` over each key's on-time rows in (ts, seq) order; returns its output rows.
 
+    Several inputs each keep a watermark of their own.  The slowest counts (Spark's default policy), so an
+    input that runs ahead or ends early never closes what another may still complete.
+
     The state function and ``step`` are shipped to the Python workers by
     value, so executors need only PySpark, pandas and the standard library.
     """
@@ -45,8 +49,10 @@ def ordered_detector(tagged: DataFrame, key: str | list[str], payload: list[str]
     keys = [key] if isinstance(key, str) else list(key)
     base = [*keys, "seq", "ts", "hw_us", "_marker"]
     cols = [*base, *[p for p in payload if p not in base]]
-    rows = (tagged.select(*cols).withColumn("ts_us", F.unix_micros("ts"))
-            .withWatermark("ts", f"{delay_s} seconds"))
+    inputs = [tagged] if isinstance(tagged, DataFrame) else tagged
+    rows = reduce(DataFrame.unionByName, [
+        one.select(*cols).withColumn("ts_us", F.unix_micros("ts")).withWatermark("ts", f"{delay_s} seconds")
+        for one in inputs])
     out_cols = [c.split()[0] for c in output_schema.split(",")]
 
     def run(key_value, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -10,6 +10,7 @@ batch table read back with the latest batch winning per key.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -20,6 +21,16 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+@contextmanager
+def persisted(batch: DataFrame):
+    """Keep a micro-batch while it is written to several tables, so it is computed once."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 class BatchTable:
     """A Parquet table with one folder per micro-batch id."""
 
