@@ -34,20 +34,24 @@ def components(pairs: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
 
 
-def verified_components(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows whose ``bucket`` holds several nodes, with the smallest of them as ``first``."""
+    shared = (buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+              .where("first != last").select("bucket", "first").checkpoint())
+    return buckets.join(shared, "bucket").checkpoint()
+
+
+def verified_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
                         verify_blocks: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Components of the nodes that share a bucket and pass ``verify`` (see ``components``).
 
-    ``buckets`` has ``bucket`` and ``node``; ``verify`` takes pairs (a, b) and returns those that are linked.
+    ``members`` comes from ``shared_buckets``; ``verify`` takes pairs (a, b) and returns those that are linked.
     Every node is first compared with the smallest node of each of its buckets, which joins groups of copies
     by as many links as they have members.  Only nodes of one bucket that are still apart are then compared
     with each other, so no link between groups is lost.  Buckets of over ``BLOCK`` such nodes go to
     ``verify_blocks`` where given: it takes blocks of bounded size (``block``, ``node``) that cover all pairs,
     and returns links that connect what is linked within each.
     """
-    shared = (buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-              .where("first != last").select("bucket", "first").checkpoint())
-    members = buckets.join(shared, "bucket").checkpoint()
     tried = ordered_pairs(members.select(F.col("node").alias("a"), F.col("first").alias("b"))).checkpoint()
     links = verify(tried).checkpoint()
     found = components(links).checkpoint()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.grouping import verified_components
+from eventlens.llm.grouping import shared_buckets, verified_components
 
 #: Thai to Tibetan, Burmese, and East Asian letters have no spaces between words.
 SHINGLES = r"(?s)(?=((?:(?<!\S)\S|[฀-࿿က-႟぀-鿿]).{0,11}))"
@@ -56,9 +56,8 @@ def may_match(lines: DataFrame, wanted: DataFrame) -> DataFrame:
 def line_groups(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """Components of distinct lines linked at Jaccard similarity 0.8 or more (``node``, ``component``)."""
     buckets = distinct.select(F.col("line_id").alias("node"), "doc", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = buckets.join(shared, "bucket").checkpoint()
-    wanted = buckets.select(F.col("node").alias("line_id"), F.col("doc").alias("doc_id")).distinct()
+    members = shared_buckets(buckets)
+    wanted = members.select(F.col("node").alias("line_id"), F.col("doc").alias("doc_id")).distinct()
     sets = (may_match(lines, wanted).join(wanted, ["line_id", "doc_id"]).select(F.col("line_id").alias("node"), shingle_list(F.col("line")).alias("texts"))
             .select("node", F.array_distinct(F.transform("texts", lambda s: F.xxhash64(s))).alias("shingles"))
             .dropDuplicates(["node"]).checkpoint())
@@ -69,7 +68,7 @@ def line_groups(lines: DataFrame, distinct: DataFrame) -> DataFrame:
         shared = F.size(F.array_intersect("of_a", "of_b"))
         return both.where(shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
-    return verified_components(buckets.select("bucket", "node"), verify)
+    return verified_components(members, verify)
 
 
 def deduplicated_lines(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from eventlens.llm.arrow_text import SLICE_BYTES, byte_slices, mix, word_hashes
-from eventlens.llm.grouping import verified_components
+from eventlens.llm.grouping import shared_buckets, verified_components
 from eventlens.llm.id_filter import may_match
 
 SHINGLE = 5
@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         members = blocks.join(texts_of(blocks, "node"), "node").select("block", "node", F.col("text_node").alias("text"))
         return members.groupBy("block").applyInArrow(links_within, "a bigint, b bigint")
 
-    groups = verified_components(buckets, verify, verify_blocks)
+    groups = verified_components(shared_buckets(buckets), verify, verify_blocks)
     member = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     found = (hashed.join(member, "digest", "left").groupBy("doc_id").agg(F.min("component").alias("component"))
              .select("doc_id", F.coalesce("component", "doc_id").alias("component")))
