@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from eventlens.llm.arrow_text import byte_slices
 
 PIECE_CHARS = 2000
-SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+#: A space between two letters or digits: beside other characters, normalisation may add or take spaces.
+SAFE_CUT = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
 
 @cache
@@ -22,7 +23,7 @@ def encoder(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
     """A function from texts to token counts, and whether a text may be cut at single spaces.
 
     In a ``.model`` file the space belongs to the word behind it and is put before every text, so the
-    parts on both sides of a single space keep their tokens, unless a piece has a space within.
+    parts on both sides of a space between letters keep their tokens, unless a piece has a space within.
     """
     if path.endswith(".model"):
         from sentencepiece import SentencePieceProcessor
@@ -41,7 +42,7 @@ def encoder(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
 
 
 def pieces(text: str, size: int) -> Iterator[str]:
-    """The parts of a text between single spaces at least ``size`` characters apart."""
+    """The parts of a text between safe cuts at least ``size`` characters apart."""
     begin = 0
     while len(text) - begin > size and (cut := SAFE_CUT.search(text, begin + size)):
         yield text[begin:cut.start()]
