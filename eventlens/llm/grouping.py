@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,15 @@ def ordered_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
 
 
+def lowest_linked(linked: np.ndarray) -> np.ndarray:
+    """The smallest index that each row of a symmetric matrix of links is connected to, itself included."""
+    linked = linked | np.eye(len(linked), dtype=bool)
+    label = np.arange(len(linked))
+    while ((low := np.where(linked, label, len(linked)).min(axis=1)) != label).any():
+        label = low
+    return label
+
+
 def components(pairs: DataFrame) -> DataFrame:
     """The smallest node reachable from every linked node (columns ``node`` and ``component``).
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from eventlens.llm.arrow_text import SLICE_BYTES, byte_slices, mix, word_hashes
-from eventlens.llm.grouping import shared_buckets, verified_components
+from eventlens.llm.grouping import lowest_linked, shared_buckets, verified_components
 from eventlens.llm.id_filter import may_match
 
 SHINGLE = 5
@@ -144,11 +144,7 @@ def links_within(block: pa.Table) -> pa.Table:
         present[owner[at], codes[at] - low] = 1
         shared += present @ present.T
     linked = shared >= SIMILARITY * (total[:, None] + total[None] - shared)
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(nodes))
-    while (low := np.where(linked, label[None], len(nodes)).min(axis=1)).tolist() != label.tolist():
-        label = low
-    return pa.table({"a": nodes, "b": nodes[label]})
+    return pa.table({"a": nodes, "b": nodes[lowest_linked(linked)]})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by Euclidean p-stable hashing and exact cosines.
 
 Normalised vectors are projected on random directions and the projections cut into steps; vectors that fall
-into the same steps in all projections of a table are compared exactly.
+into the same steps in all projections of a table are compared exactly.  Pairs of a crowded bucket never
+become rows: its vectors meet in blocks of bounded size, and only counts and connecting links leave a block.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from eventlens.llm.arrow_text import mix
-from eventlens.llm.grouping import components, ordered_pairs
+from eventlens.llm.grouping import components, lowest_linked, ordered_pairs
 
 COSINE = 0.93
 #: Vectors of cosine 0.93 meet in one of the tables with probability 0.97, nearer ones more often.
 TABLES, PROJECTIONS, STEP = 24, 12, 2.0
+#: Buckets of more vectors are crowded and cut into parts of about ``PART``; a block holds two of them.
+CROWD, PART = 100, 500
 
 
 @cache
@@ -71,6 +74,58 @@ def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(dot / np.sqrt(aa) / np.sqrt(bb), pa.float64())
 
 
+def links_within(block: pa.Table) -> pa.Table:
+    """Per vector of a block: how many others it links to here (``n``), and the smallest it is connected to.
+
+    A pair counts in one place only: in the smallest crowded bucket that it shares, between its two parts.
+    """
+    block = block.take(np.argsort(block.column("node").to_numpy()))
+    nodes, part, bucket = (block.column(c).to_numpy() for c in ("node", "part", "bucket"))
+    rows = rows_of(block.column("embedding").combine_chunks())[0].reshape(len(nodes), -1)
+    size = np.sqrt((rows * rows).sum(axis=1))
+    linked = rows @ rows.T / size[:, None] / size >= COSINE
+    if not block.column("own")[0].as_py():
+        linked &= part[:, None] != part
+    crowds = block.column("crowds").combine_chunks()
+    owner, values = np.repeat(np.arange(len(nodes)), crowds.value_lengths().to_numpy()), crowds.flatten().to_numpy()
+    smaller = values < bucket[0]
+    names, codes = np.unique(values[smaller], return_inverse=True)
+    present = np.zeros((len(nodes), len(names)), np.float32)
+    present[owner[smaller], codes] = 1
+    linked &= present @ present.T == 0
+    np.fill_diagonal(linked, False)
+    n = linked @ block.column("size").to_numpy()
+    return pa.table({"node": nodes, "n": n, "low": nodes[lowest_linked(linked)]})
+
+
+def class_links(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between different vectors: counts (``node``, ``n``) to be summed, and pairs that connect them."""
+    buckets = (classes.select("node", "label", F.explode("tables").alias("bucket"))
+               .select("node", F.xxhash64("label", "bucket").alias("bucket")))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = buckets.join(shared, "bucket").checkpoint()
+    crowded, few = buckets.where(F.col("members") > CROWD), buckets.where(F.col("members") <= CROWD).select("bucket", "node")
+    crowds = crowded.groupBy("node").agg(F.collect_list("bucket").alias("crowds"))
+    known = classes.select("node", "embedding", "size").join(crowds, "node", "left")
+
+    pairs = ordered_pairs(few.withColumnRenamed("node", "a").join(few.withColumnRenamed("node", "b"), "bucket").where("a > b"))
+    side = lambda name: known.select(*[F.col(c).alias(f"{c}_{name}") for c in ("embedding", "size", "crowds")], F.col("node").alias(name))
+    links = (pairs.join(side("a"), "a").join(side("b"), "b").where("NOT coalesce(arrays_overlap(crowds_a, crowds_b), false)")
+             .where(F.arrow_udf(cosines, DoubleType())("embedding_a", "embedding_b") >= COSINE)
+             .select("a", "b", "size_a", "size_b").checkpoint())
+
+    parts = F.ceil(F.col("members") / PART)
+    placed = crowded.withColumn("part", F.pmod(F.xxhash64("node"), parts)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    blocks = placed.join(known, "node").select(
+        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "part",
+        (F.col("part") == F.col("other")).alias("own"), "embedding", "size", "crowds")
+    within = blocks.groupBy("bucket", "low", "high").applyInArrow(links_within, "node bigint, n bigint, low bigint").checkpoint()
+
+    counts = links.select(F.col("a").alias("node"), F.col("size_b").alias("n")).union(links.select("b", "size_a")).union(within.select("node", "n"))
+    return counts, links.select("a", "b").union(within.select("node", "low"))
+
+
 def near_vectors(vectors: DataFrame) -> DataFrame:
     """Links and groups of vectors (``vec_id``, ``embedding``, ``label``): one row per ``vec_id``.
 
@@ -84,17 +139,11 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     hashed = only.select("vec_id", "v.label", "v.embedding").withColumn("tables", F.when(
         F.col("label").isNotNull() & F.col("vec_id").isNotNull(), table_hashes(F.col("embedding")))).checkpoint()
     usable = hashed.where("tables IS NOT NULL")
-    classes = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("size")).checkpoint()
-    buckets = (usable.join(classes.select(F.col("node").alias("vec_id")), "vec_id")
-               .select(F.col("vec_id").alias("node"), F.explode("tables").alias("bucket"), "label")
-               .select("node", F.xxhash64("label", "bucket").alias("bucket")).checkpoint())
-    pairs = ordered_pairs(buckets.withColumnRenamed("node", "a").join(buckets.withColumnRenamed("node", "b"), "bucket").where("a > b"))
-    side = lambda name: classes.select(F.col("node").alias(name), F.col("embedding").alias(f"of_{name}"), F.col("size").alias(f"size_{name}"))
-    links = (pairs.join(side("a"), "a").join(side("b"), "b").where(F.arrow_udf(cosines, DoubleType())("of_a", "of_b") >= COSINE)
-             .select("a", "b", "size_a", "size_b").checkpoint())
-    linked = (links.select(F.col("a").alias("node"), F.col("size_b").alias("n")).union(links.select("b", "size_a"))
-              .groupBy("node").agg(F.sum("n").alias("n")))
-    groups = (classes.join(linked, "node", "left").join(components(links.select("a", "b")), "node", "left")
+    classes = usable.groupBy("label", "embedding").agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("size"), F.min_by("tables", "vec_id").alias("tables")).checkpoint()
+    counts, links = class_links(classes)
+    linked = counts.groupBy("node").agg(F.sum("n").alias("n"))
+    groups = (classes.join(linked, "node", "left").join(components(links), "node", "left")
               .select("label", "embedding", (F.col("size") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
                       F.coalesce("component", "node").alias("component_id")))
     found = usable.join(groups, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
