@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from eventlens.functions.timefmt import MICROS
 from eventlens.operators.scan import Running, running, time_bucket
@@ -14,7 +14,9 @@ FAIL = "fail"
 HORIZON_S = 2
 MIN_FAILS = 2
 
-_BURST = "struct<a_t:bigint,a_s:bigint,l_t:bigint,n:bigint>"
+# Runs of failures are folded in slices of this many seconds.
+SLICE_S = 3600
+_BURST = "struct<a:bigint,seq:bigint,last:bigint,n:bigint,stop:bigint>"
 
 
 def login_fail_pairs(logins: DataFrame, within_s: float = HORIZON_S) -> DataFrame:
@@ -25,29 +27,33 @@ def login_fail_pairs(logins: DataFrame, within_s: float = HORIZON_S) -> DataFram
                         F.col("second_ts").alias("second_fail_ts"))
 
 
-def _greedy_bursts(elems, horizon_us: int):
-    """Fold a run's failures, sorted by (ts, seq), into fixed-horizon bursts.
+def _next_entry(times: Column, begin: Column, entry: int, horizon_s: int) -> Column:
+    """How long before the next slice the burst open at its begin started (0: none), given the same for this slice."""
+    anchor = F.aggregate(times, begin - F.lit(entry or horizon_s + 1),
+                         lambda a, x: F.when(x["t"] <= a + horizon_s, a).otherwise(x["t"]))
+    ago = begin + F.lit(SLICE_S) - anchor
+    return F.when(ago <= horizon_s, ago).otherwise(F.lit(0)).cast("int")
 
-    A failure outside the open burst closes it and opens a new one anchored
-    at itself.  Returns ``struct(done array, last struct)``.
-    """
-    def burst(a_t, a_s, l_t, n):
-        return F.struct(a_t.alias("a_t"), a_s.alias("a_s"), l_t.alias("l_t"), n.alias("n"))
 
-    init = F.struct(burst(F.lit(None).cast("bigint"), F.lit(None).cast("bigint"),
-                          F.lit(None).cast("bigint"), F.lit(0).cast("bigint")).alias("cur"),
-                    F.array().cast(f"array<{_BURST}>").alias("done"))
+def _slice_bursts(times: Column, begin: Column, entry: Column, horizon_s: int) -> Column:
+    """The bursts of one slice; the first may go on from the slice before, then its ``seq`` is null."""
+    def burst(a, seq, last, n, stop):
+        return F.struct(a.alias("a"), seq.alias("seq"), last.alias("last"), n.alias("n"), stop.alias("stop")).cast(_BURST)
+
+    nothing = F.lit(None).cast("bigint")
+    start = F.struct(burst(F.when(entry > 0, begin - entry), nothing, nothing, F.lit(0), nothing).alias("cur"),
+                     F.array().cast(f"array<{_BURST}>").alias("done"))
 
     def step(acc, x):
         cur = acc["cur"]
-        inside = (cur["n"] > 0) & (x["t"] <= cur["a_t"] + F.lit(horizon_us))
-        grown = burst(cur["a_t"], cur["a_s"], x["t"], cur["n"] + 1)
-        fresh = burst(x["t"], x["s"], x["t"], F.lit(1).cast("bigint"))
+        inside = F.coalesce(x["t"] <= cur["a"] + horizon_s, F.lit(False))
+        grown = burst(cur["a"], cur["seq"], x["t"], cur["n"] + x["n"], x["stop"])
+        fresh = burst(x["t"], x["seq"], x["t"], x["n"], x["stop"])
         closed = F.when(cur["n"] > 0, F.array_append(acc["done"], cur)).otherwise(acc["done"])
-        return F.when(inside, F.struct(grown.alias("cur"), acc["done"].alias("done"))) \
-                .otherwise(F.struct(fresh.alias("cur"), closed.alias("done")))
+        return F.struct(F.when(inside, grown).otherwise(fresh).alias("cur"),
+                        F.when(inside, acc["done"]).otherwise(closed).alias("done"))
 
-    return F.aggregate(elems, init, step)
+    return F.aggregate(times, start, step, lambda acc: F.array_append(acc["done"], acc["cur"]))
 
 
 def login_bursts(logins: DataFrame, horizon_s: int = HORIZON_S, min_fails: int = MIN_FAILS,
@@ -57,38 +63,43 @@ def login_bursts(logins: DataFrame, horizon_s: int = HORIZON_S, min_fails: int =
     In (ts, seq) order a failure opens a burst anchored at its time ``a``; the
     burst takes the failures up to ``a + horizon``.  Any other event after the
     anchor and inside the horizon cancels it.  Otherwise a burst with at least
-    ``min_fails`` failures is reported.
+    ``min_fails`` failures is reported.  Event times are whole seconds.
 
     Every non-failure ends whatever burst is open, and so does a gap longer
     than the horizon.  The log therefore cuts into independent runs of
-    failures.  Each run is folded on its own, and only its last burst can be
-    cancelled, by the event right after the run.
+    failures, and only a run's last burst can be cancelled.  A run may never
+    end, so its failures are counted per second and folded in slices of an
+    hour.  A burst open at a slice's begin started at most ``horizon`` seconds
+    before; each slice is tried with all of these starts, and the right one
+    follows from the slices before it.
     """
-    horizon_us = horizon_s * MICROS
     is_fail = F.coalesce(F.col("event_type") == FAIL, F.lit(False))
     linked = with_neighbours(logins.withColumn("_fail", is_fail), "user_id",
                              [F.col("_fail").alias("fail")], "prev", "next", bucket_s)
     fails = linked.where("_fail")
     gap = F.unix_micros("ts") - F.unix_micros(F.col("prev.ts"))
-    starts_run = F.col("prev").isNull() | ~F.col("prev.fail") | (gap > F.lit(horizon_us))
+    starts_run = F.col("prev").isNull() | ~F.col("prev.fail") | (gap > F.lit(horizon_s * MICROS))
     keyed = running(fails.withColumn("_start", starts_run), ["user_id"], [F.col("ts"), F.col("seq")],
                     time_bucket("ts", bucket_s),
                     [Running("_run", F.when(F.col("_start"), F.struct("ts", "seq")), "max", "upto")])
-    runs = keyed.groupBy("user_id", "_run").agg(
-        F.array_sort(F.collect_list(F.struct(F.unix_micros("ts").alias("t"), F.col("seq").alias("s"))))
-        .alias("_elems"),
-        F.max(F.struct("ts", "seq", "next"))["next"].alias("_after"))
-    folded = runs.select("user_id", "_after", _greedy_bursts(F.col("_elems"), horizon_us).alias("_f"))
-    after = F.col("_after")
-    cancelled = (after.isNotNull() & ~after["fail"]
-                 & (F.unix_micros(after["ts"]) <= F.col("_f.cur.a_t") + F.lit(horizon_us)))
-    last = F.when(~cancelled, F.array(F.col("_f.cur"))).otherwise(F.array().cast(f"array<{_BURST}>"))
-    bursts = folded.select("user_id", F.explode(F.concat(F.col("_f.done"), last)).alias("b"))
-    return bursts.where(F.col("b.n") >= min_fails).select(
-        "user_id", F.col("b.a_s").alias("first_seq"),
-        F.timestamp_micros(F.col("b.a_t")).alias("first_fail_ts"),
-        F.timestamp_micros(F.col("b.l_t")).alias("last_fail_ts"),
-        F.col("b.n").alias("fail_count"))
+    stop = F.when(~F.col("next.fail"), F.unix_seconds(F.col("next.ts")))
+    seconds = keyed.groupBy("user_id", "_run", F.unix_seconds("ts").alias("t")).agg(
+        F.min("seq").alias("seq"), F.count("*").alias("n"), F.max(stop).alias("stop"))
+    begin = F.col("t") - F.pmod("t", F.lit(SLICE_S))
+    slices = seconds.groupBy("user_id", "_run", begin.alias("begin")).agg(
+        F.array_sort(F.collect_list(F.struct("t", "seq", "n", "stop"))).alias("times"))
+    tried = slices.withColumn("next_entry", F.array(*[
+        _next_entry(F.col("times"), F.col("begin"), entry, horizon_s) for entry in range(horizon_s + 1)]))
+    before = Window.partitionBy("user_id", "_run").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    entry = F.aggregate(F.collect_list("next_entry").over(before), F.lit(0), lambda entry, tries: F.get(tries, entry))
+    bursts = (tried.withColumn("entry", entry)
+              .select("user_id", "_run", F.explode(_slice_bursts(F.col("times"), F.col("begin"), F.col("entry"), horizon_s)).alias("b"))
+              .groupBy("user_id", "_run", "b.a").agg(F.max("b.seq").alias("first_seq"), F.max("b.last").alias("last"),
+                                                     F.sum("b.n").alias("fail_count"), F.max("b.stop").alias("stop")))
+    cancelled = F.coalesce(F.col("stop") <= F.col("a") + horizon_s, F.lit(False))
+    return bursts.where(~cancelled & (F.col("fail_count") >= min_fails)).select(
+        "user_id", "first_seq", F.timestamp_seconds("a").alias("first_fail_ts"),
+        F.timestamp_seconds("last").alias("last_fail_ts"), "fail_count")
 
 
 def _logins(spark: SparkSession, folder: str) -> DataFrame:

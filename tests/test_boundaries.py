@@ -237,3 +237,20 @@ def test_sketch_stays_within_its_error(spark, data_dir):
     assert set(exact) == set(approx)
     for hour, n in exact.items():
         assert abs(approx[hour] - n) <= max(2, 0.2 * n)
+
+
+def test_bursts_go_on_across_slices_of_an_endless_run(spark):
+    """A failure every second for over two hours, some of them doubled, against a plain loop."""
+    times = sorted([*range(3590, 11000), *range(3595, 11000, 7), *range(7195, 7205)])
+    expected, burst = [], None
+    for seq, t in enumerate(times):
+        if burst and t <= times[burst[0]] + 2:
+            burst[2] += 1
+        else:
+            burst = [seq, 0, 1]
+            expected.append(burst)
+        burst[1] = t - times[burst[0]]
+    log = spark.createDataFrame([(seq, 1, "fail", t) for seq, t in enumerate(times)],
+                                "seq BIGINT, user_id BIGINT, event_type STRING, t BIGINT").withColumn("ts", F.timestamp_seconds("t"))
+    found = [[r.first_seq, (r.last_fail_ts - r.first_fail_ts).seconds, r.fail_count] for r in logins.login_bursts(log).collect()]
+    assert sorted(found) == [b for b in expected if b[2] > 1]
