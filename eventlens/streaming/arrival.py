@@ -36,6 +36,7 @@ class ArrivalTagger:
         self.tagged = BatchTable(f"{work_dir}/tagged")
         self.state = BatchTable(f"{work_dir}/high_water")
         self.quarantine = BatchTable(f"{work_dir}/quarantine")
+        self.closed = BatchTable(f"{work_dir}/closed")
 
     def _previous(self, spark: SparkSession, batch_id: int):
         if batch_id == 0:
@@ -48,6 +49,8 @@ class ArrivalTagger:
         spark = batch.sparkSession
         if self.state.has(spark, batch_id):
             return
+        if self.closed.exists(spark):
+            raise ValueError("The input of this run has ended; start further input with a new work folder.")
         prev = self._previous(spark, batch_id)
         valid = self.reader(batch)
         inside = with_high_water(valid, "_hw")
@@ -100,12 +103,12 @@ def close_input(spark: SparkSession, work_dir: str, reader_output: DataFrame, ta
     Two marker batches follow the last real batch.  The first moves the
     downstream watermark far ahead; the second lets the stateful operators
     evict and emit everything that watermark has closed.  Markers never
-    count.
+    count.  A closed run takes no more input: the tagger refuses it, as every
+    window of the second query is over.
     """
     target = BatchTable(f"{work_dir}/{table}")
-    existing = [int(r[0]) for r in target.read(spark, tagged_schema(reader_output, shape))
-                .select("batch_id").distinct().collect()]
-    base = max(existing, default=-1) + 1
+    base = max(target.batch_ids(spark), default=-1) + 1
+    BatchTable(f"{work_dir}/closed").write(spark.range(1), base)
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in reader_output.schema.fields
              if f.name != "ts"]
     for k in range(2):

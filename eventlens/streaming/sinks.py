@@ -48,6 +48,14 @@ class BatchTable:
         fs, p = _hadoop_path(spark, self._final(batch_id))
         return fs.exists(p)
 
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        """The ids of all batches in place, from the folder names alone."""
+        if not self.exists(spark):
+            return []
+        fs, p = _hadoop_path(spark, self.path)
+        names = [status.getPath().getName() for status in fs.listStatus(p)]
+        return [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write ``df`` as batch ``batch_id`` unless that batch is already in place."""
         spark = df.sparkSession
