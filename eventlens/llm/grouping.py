@@ -59,8 +59,8 @@ def verified_components(members: DataFrame, verify: Callable[[DataFrame], DataFr
     Every node is first compared with the smallest node of each of its buckets, which joins groups of copies
     by as many links as they have members.  Only nodes of one bucket that are still apart are then compared
     with each other, so no link between groups is lost.  Buckets of over ``BLOCK`` such nodes go to
-    ``verify_blocks`` where given: it takes blocks of bounded size (``block``, ``node``) that cover all pairs,
-    and returns links that connect what is linked within each.
+    ``verify_blocks`` where given: it takes blocks of bounded size (``block``, ``node`` and its ``component`` so
+    far) that cover all pairs, and returns links that connect what is linked within each.
     """
     tried = ordered_pairs(members.select(F.col("node").alias("a"), F.col("first").alias("b"))).checkpoint()
     links = verify(tried).checkpoint()
@@ -76,9 +76,9 @@ def verified_components(members: DataFrame, verify: Callable[[DataFrame], DataFr
     if verify_blocks is not None and not (many := apart.where(F.col("size") > BLOCK)).isEmpty():
         parts = F.ceil(F.col("size") / BLOCK)
         mine = F.pmod(F.xxhash64("node"), parts)
-        paired = many.select("bucket", "node", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("other"))
+        paired = many.select("bucket", "node", "component", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("other"))
         more.append(verify_blocks(paired.select(
-            F.xxhash64("bucket", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"), "node")))
+            F.xxhash64("bucket", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"), "node", "component")))
     if not more:
         return found
     for linked in more:

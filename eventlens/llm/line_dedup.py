@@ -53,6 +53,49 @@ def may_match(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(marks), word == F.col("word")).where(F.getbit("marks", bit) == 1).drop("word", "marks")
 
 
+def similar(one: Column, other: Column) -> Column:
+    """Whether two arrays of distinct shingles have a Jaccard similarity of at least ``SIMILARITY``."""
+    return F.size(F.array_intersect(one, other)) * (1 + SIMILARITY) >= SIMILARITY * (F.size(one) + F.size(other)) - 1e-9
+
+
+def parity_marks(shingles: Column) -> Column:
+    """256 bits, each the parity of the shingles that fall on it.
+
+    Two lines differ in at least as many shingles as their marks differ in bits, which rules out most pairs
+    without comparing their shingles.
+    """
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("bigint"), h.bitwiseAND(63).cast("int"))
+    of_word = lambda word: lambda marks, h: F.when(F.shiftrightunsigned(h, 6).bitwiseAND(3) == word, marks.bitwiseXOR(bit(h))).otherwise(marks)
+    return F.array(*[F.aggregate(shingles, F.lit(0).cast("bigint"), of_word(word)) for word in range(4)])
+
+
+def may_be_similar(one: Column, other: Column) -> Column:
+    """False for members whose marks differ too much for a similarity of ``SIMILARITY``."""
+    apart = sum(F.bit_count(one["marks"][word].bitwiseXOR(other["marks"][word])) for word in range(4))
+    return apart * (1 + SIMILARITY) <= (1 - SIMILARITY) * (F.size(one["shingles"]) + F.size(other["shingles"])) + 1e-9
+
+
+def merged_labels(members: Column) -> Column:
+    """The label of every member of a block once all similar members are joined.
+
+    Members (``component``, ``marks``, ``shingles``) start with their component as label.  Each in turn is
+    compared with those before it whose label it has not met, and all labels it meets become the smallest.
+    """
+    def join_in(labels: Column, i: Column) -> Column:
+        one = F.get(members, i)
+
+        def meet(met: Column, j: Column) -> Column:
+            other, label = F.get(members, j), F.get(labels, j)
+            new = ~F.array_contains(met, label) & may_be_similar(one, other) & similar(one["shingles"], other["shingles"])
+            return F.when(new, F.array_append(met, label)).otherwise(met)
+
+        met = F.aggregate(F.sequence(F.lit(0), i), F.array(F.get(labels, i)), meet)
+        return F.transform(F.array(met), lambda met: F.when(F.size(met) == 1, labels).otherwise(F.transform(
+            labels, lambda label: F.when(F.array_contains(met, label), F.array_min(met)).otherwise(label))))[0]
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(members) - 1), members["component"], join_in)
+
+
 def line_groups(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """Components of distinct lines linked at Jaccard similarity 0.8 or more (``node``, ``component``)."""
     buckets = distinct.select(F.col("line_id").alias("node"), "doc", F.explode("bands").alias("bucket"))
@@ -65,10 +108,17 @@ def line_groups(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     def verify(pairs: DataFrame) -> DataFrame:
         side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
         both = pairs.join(side("a"), "a").join(side("b"), "b")
-        shared = F.size(F.array_intersect("of_a", "of_b"))
-        return both.where(shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+        return both.where(similar(F.col("of_a"), F.col("of_b"))).select("a", "b")
+
+    def verify_blocks(blocks: DataFrame) -> DataFrame:
+        marked = (sets.join(blocks.select("node").distinct(), "node", "left_semi")
+                  .withColumn("marks", parity_marks(F.col("shingles"))).checkpoint())
+        filled = (blocks.join(marked, "node").groupBy("block")
+                  .agg(F.collect_list(F.struct("component", "marks", "shingles")).alias("members")))
+        merged = filled.select(F.explode(F.arrays_zip(F.col("members.component").alias("a"), merged_labels(F.col("members")).alias("b"))).alias("link"))
+        return merged.select("link.*").where("a != b").distinct()
 
-    return verified_components(members, verify)
+    return verified_components(members, verify, verify_blocks)
 
 
 def deduplicated_lines(docs: DataFrame) -> DataFrame:
