@@ -52,7 +52,7 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
 
 
 def verified_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                        verify_blocks: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                        verify_blocks: Callable[[DataFrame], DataFrame] | None = None, part: int | None = None) -> DataFrame:
     """Components of the nodes that share a bucket and pass ``verify`` (see ``components``).
 
     ``members`` comes from ``shared_buckets``; ``verify`` takes pairs (a, b) and returns those that are linked.
@@ -60,7 +60,8 @@ def verified_components(members: DataFrame, verify: Callable[[DataFrame], DataFr
     by as many links as they have members.  Only nodes of one bucket that are still apart are then compared
     with each other, so no link between groups is lost.  Buckets of over ``BLOCK`` such nodes go to
     ``verify_blocks`` where given: it takes blocks of bounded size (``block``, ``node`` and its ``component`` so
-    far) that cover all pairs, and returns links that connect what is linked within each.
+    far) that cover all pairs, and returns links that connect what is linked within each.  A block has two parts of
+    about ``part`` nodes (``BLOCK`` if not given); larger parts mean fewer copies of each node.
     """
     tried = ordered_pairs(members.select(F.col("node").alias("a"), F.col("first").alias("b"))).checkpoint()
     links = verify(tried).checkpoint()
@@ -74,7 +75,7 @@ def verified_components(members: DataFrame, verify: Callable[[DataFrame], DataFr
     rest = ordered_pairs(one.join(other, "bucket").where("a > b AND a_in != b_in")).join(tried, ["a", "b"], "left_anti").checkpoint()
     more = [] if rest.isEmpty() else [verify(rest)]
     if verify_blocks is not None and not (many := apart.where(F.col("size") > BLOCK)).isEmpty():
-        parts = F.ceil(F.col("size") / BLOCK)
+        parts = F.ceil(F.col("size") / (part or BLOCK))
         mine = F.pmod(F.xxhash64("node"), parts)
         paired = many.select("bucket", "node", "component", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("other"))
         more.append(verify_blocks(paired.select(

@@ -17,6 +17,8 @@ SHINGLES = r"(?s)(?=((?:(?<!\S)\S|[฀-࿿က-႟぀-鿿]).{0,11}))"
 SIMILARITY = 0.8
 #: Lines of similarity 0.8 share one of the bands with probability 0.993.
 BANDS, FIELDS, FIELD_BITS = 7, 3, 21
+#: Lines of a crowded bucket that are compared with as many others in one block.
+PART = 600
 
 
 def line_id(line: Column) -> Column:
@@ -118,7 +120,7 @@ def line_groups(lines: DataFrame, distinct: DataFrame) -> DataFrame:
         merged = filled.select(F.explode(F.arrays_zip(F.col("members.component").alias("a"), merged_labels(F.col("members")).alias("b"))).alias("link"))
         return merged.select("link.*").where("a != b").distinct()
 
-    return verified_components(members, verify, verify_blocks)
+    return verified_components(members, verify, verify_blocks, PART)
 
 
 def deduplicated_lines(docs: DataFrame) -> DataFrame:
