@@ -1,8 +1,8 @@
 """Near-duplicate lines across documents, in Spark expressions only.
 
-A line's shingles are the twelve characters from the start of each word, which together cover the line; in
-scripts without spaces they start at every character.  One 64-bit hash per band and shingle gives three
-MinHash values of 21 bits, and lines that agree in all three of a band are compared exactly.
+A line's shingles are the five characters from every place in it; a shorter line is one shingle.  One 64-bit
+hash per shingle and three MinHash values gives values of 21 bits, and lines that agree in all five of a band are
+compared exactly.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.grouping import shared_buckets, verified_components
 
-#: Thai to Tibetan, Burmese, and East Asian letters have no spaces between words.
-SHINGLES = r"(?s)(?=((?:(?<!\S)\S|[฀-࿿က-႟぀-鿿]).{0,11}))"
+SHINGLE = 5
+#: Pieces of a line in which 60 shingles start, as finding a place in a text takes time for all characters before it.
+PIECES = r"(?s)(?=(.{5,64}|^.{1,4}\z)).{1,60}"
 SIMILARITY = 0.8
-#: Lines of similarity 0.8 share one of the bands with probability 0.993.
-BANDS, FIELDS, FIELD_BITS = 7, 3, 21
+#: Lines of similarity 0.8 share one of the bands with probability 0.99, those of similarity 0.1 in one case of 8,000.
+BANDS, ROWS = 12, 5
+FIELDS, FIELD_BITS = 3, 21
 #: Lines of a crowded bucket that are compared with as many others in one block.
 PART = 600
 
@@ -27,32 +29,44 @@ def line_id(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def shingle_list(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1))
+def pieces(line: Column) -> Column:
+    return F.regexp_extract_all(F.btrim(line), F.lit(PIECES), F.lit(1))
+
+
+def places(piece: Column) -> Column:
+    """Where the shingles of a piece start, from 1."""
+    return F.sequence(F.lit(1), F.greatest(F.char_length(piece) - (SHINGLE - 1), F.lit(1)))
+
+
+def shingle_hashes(line: Column) -> Column:
+    """The distinct shingles of a line as hashes."""
+    of_piece = lambda piece: F.transform(places(piece), lambda i: F.xxhash64(F.substring(piece, i, F.lit(SHINGLE))))
+    return F.array_distinct(F.flatten(F.transform(pieces(line), of_piece)))
 
 
 def line_bands(lines: DataFrame) -> DataFrame:
-    """Per distinct line: the smallest ``doc_id`` that has it and its bands (null without shingles)."""
-    each = lines.select("line_id", "doc_id", F.explode_outer(shingle_list(F.col("line"))).alias("shingle"))
-    each = each.select("line_id", "doc_id", F.when(F.col("shingle").isNotNull(), F.xxhash64("shingle")).alias("h"))
-    hashed = each.select("line_id", "doc_id", *[F.when(F.col("h").isNotNull(), F.xxhash64("h", F.lit(band))).alias(f"h{band}")
-                                                for band in range(BANDS)])
-    field = lambda band, k: F.shiftrightunsigned(f"h{band}", FIELD_BITS * k).bitwiseAND((1 << FIELD_BITS) - 1)
-    least = hashed.groupBy("line_id").agg(
-        F.min("doc_id").alias("doc"), *[F.min(field(band, k)).alias(f"m{band}_{k}") for band in range(BANDS) for k in range(FIELDS)])
-    bands = F.array(*[F.xxhash64(F.lit(band), *[f"m{band}_{k}" for k in range(FIELDS)]) for band in range(BANDS)])
-    return least.select("line_id", "doc", F.when(F.col("m0_0").isNotNull(), bands).alias("bands"))
-
-
-def may_match(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted lines and few others, to use before an exact join.
-
-    The leading 23 bits of the wanted ids are marked in a table of at most 131,072 numbers, small enough for
-    every task however many lines there are.
+    """Per distinct line that isn't blank: the smallest ``doc_id`` that has it and its bands."""
+    once = lines.groupBy("line_id").agg(F.min("doc_id").alias("doc"), F.min(F.btrim("line")).alias("line"))
+    each = once.select("line_id", "doc", F.explode(pieces(F.col("line"))).alias("piece"))
+    each = each.select("line_id", "doc", "piece", F.explode(places(F.col("piece"))).alias("i"))
+    each = each.select("line_id", "doc", F.xxhash64(F.substring("piece", F.col("i"), F.lit(SHINGLE))).alias("h"))
+    n = BANDS * ROWS
+    hashed = each.select("line_id", "doc", *[F.xxhash64("h", F.lit(k)).alias(f"h{k}") for k in range(n // FIELDS)])
+    field = lambda k: F.shiftrightunsigned(f"h{k // FIELDS}", FIELD_BITS * (k % FIELDS)).bitwiseAND((1 << FIELD_BITS) - 1)
+    least = hashed.groupBy("line_id").agg(F.min("doc").alias("doc"), *[F.min(field(k)).alias(f"m{k}") for k in range(n)])
+    bands = [F.xxhash64(F.lit(band), *[f"m{k}" for k in range(band * ROWS, (band + 1) * ROWS)]) for band in range(BANDS)]
+    return least.select("line_id", "doc", F.array(*bands).alias("bands"))
+
+
+def may_match(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The rows whose hash ``name`` is wanted and few others, to use before an exact join.
+
+    The leading 23 bits of the wanted hashes are marked in a table of at most 131,072 numbers, small enough for
+    every task however many there are.
     """
-    word, bit = F.shiftrightunsigned("line_id", 47), F.shiftrightunsigned("line_id", 41).bitwiseAND(63).cast("int")
+    word, bit = F.shiftrightunsigned(name, 47), F.shiftrightunsigned(name, 41).bitwiseAND(63).cast("int")
     marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("marks"))
-    return lines.join(F.broadcast(marks), word == F.col("word")).where(F.getbit("marks", bit) == 1).drop("word", "marks")
+    return rows.join(F.broadcast(marks), word == F.col("word")).where(F.getbit("marks", bit) == 1).drop("word", "marks")
 
 
 def similar(one: Column, other: Column) -> Column:
@@ -101,22 +115,26 @@ def merged_labels(members: Column) -> Column:
 def line_groups(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """Components of distinct lines linked at Jaccard similarity 0.8 or more (``node``, ``component``)."""
     buckets = distinct.select(F.col("line_id").alias("node"), "doc", F.explode("bands").alias("bucket"))
-    members = shared_buckets(buckets)
+    # most buckets hold one line, so their hashes alone are counted first
+    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket").checkpoint()
+    members = shared_buckets(may_match(buckets, shared, "bucket"))
     wanted = members.select(F.col("node").alias("line_id"), F.col("doc").alias("doc_id")).distinct()
-    sets = (may_match(lines, wanted).join(wanted, ["line_id", "doc_id"]).select(F.col("line_id").alias("node"), shingle_list(F.col("line")).alias("texts"))
-            .select("node", F.array_distinct(F.transform("texts", lambda s: F.xxhash64(s))).alias("shingles"))
-            .dropDuplicates(["node"]).checkpoint())
+    # shingles take eight times the room of their line, so they are made where they are compared
+    texts = (may_match(lines, wanted, "line_id").join(wanted, ["line_id", "doc_id"])
+             .select(F.col("line_id").alias("node"), "line").dropDuplicates(["node"]).checkpoint())
 
     def verify(pairs: DataFrame) -> DataFrame:
-        side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
+        side = lambda name: texts.select(F.col("node").alias(name), F.col("line").alias(f"of_{name}"))
         both = pairs.join(side("a"), "a").join(side("b"), "b")
+        both = both.select("a", "b", *[shingle_hashes(F.col(f"of_{name}")).alias(f"of_{name}") for name in "ab"])
         return both.where(similar(F.col("of_a"), F.col("of_b"))).select("a", "b")
 
     def verify_blocks(blocks: DataFrame) -> DataFrame:
-        marked = (sets.join(blocks.select("node").distinct(), "node", "left_semi")
-                  .withColumn("marks", parity_marks(F.col("shingles"))).checkpoint())
-        filled = (blocks.join(marked, "node").groupBy("block")
-                  .agg(F.collect_list(F.struct("component", "marks", "shingles")).alias("members")))
+        filled = blocks.join(texts, "node").groupBy("block").agg(F.collect_list(F.struct("component", "line")).alias("members"))
+        filled = filled.select(F.transform("members", lambda m: F.struct(
+            m["component"].alias("component"), shingle_hashes(m["line"]).alias("shingles"))).alias("members"))
+        filled = filled.select(F.transform("members", lambda m: F.struct(
+            m["component"].alias("component"), parity_marks(m["shingles"]).alias("marks"), m["shingles"].alias("shingles"))).alias("members"))
         merged = filled.select(F.explode(F.arrays_zip(F.col("members.component").alias("a"), merged_labels(F.col("members")).alias("b"))).alias("link"))
         return merged.select("link.*").where("a != b").distinct()
 
