@@ -37,6 +37,10 @@ AROUND = frozenset("""ad ads advert advertisement adverts alert banner breadcrum
 ARTICLE = frozenset("article body content entry main post story text".split())
 READERS = frozenset("comment comments disqus replies reply respond".split())
 SHARE_OF_BEST = 0.2
+#: Outermost containers; the root, without a tag, serves pages that have neither of the others.
+TOP = frozenset(("body", "html", ""))
+#: Plain elements that belong to the container they stand beside.
+BESIDE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 
 
 class Element:
@@ -127,19 +131,17 @@ def main_text(page: str) -> str:
     scored: dict[Element, None] = {}
     for holder, text in found:
         points = 1 + text.count(",") + len(text) / 100
-        node, share = holder.parent or holder, 1.0
-        # the parent gets all points, its parent half, and those above ever less
-        while node.parent and node.tag not in ("html", "body"):
+        node, share = holder if holder.tag in TOP else holder.parent, 1.0
+        # the parent gets all points, its parent half, and those above ever less, up to the body or what stands for it
+        while node:
             node.points += points * share
             scored[node] = None
-            node, share = node.parent, share / (2 if share == 1 else 3)
+            node, share = None if node.tag in TOP else node.parent, share / (2 if share == 1 else 3)
     for holder in dict.fromkeys(holder for holder, _ in found):
         node, length, linked = holder.parent, holder.length, holder.linked
         while node:
             node.length, node.linked, node = node.length + length, node.linked + linked, node.parent
     worth = {node: node.points * (1 - node.linked / max(node.length, 1)) for node in scored}
-    if not worth:
-        return "\n".join(text for _, text in found)
     best = max(worth, key=worth.get)
     inner = best
     while inner := inner.parent:  # sections of one article belong together
@@ -154,7 +156,7 @@ def main_text(page: str) -> str:
         while node and node not in kept:
             node = node.parent
         # a plain paragraph beside the container counts as its sibling
-        return node is not None or (holder.parent is best.parent and holder.tag in ("p", "h1", "h2", "pre", "blockquote")
+        return node is not None or (holder.parent is best.parent and holder.tag in BESIDE
                                     and holder.linked * 4 < holder.length)
 
     return "\n".join(text for holder, text in found if inside(holder))
