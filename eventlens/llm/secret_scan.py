@@ -25,8 +25,10 @@ CONFIRMED = ("signed_token", "private_key", "encoded_key")
 KINDS = {kind: i for i, kind in enumerate([*FORMS, *CONFIRMED])}
 
 SIGNED = re.compile(r"(?<![\w.-])(eyJ[\w-]+)\.(eyJ[\w-]+)\.[\w-]*", re.A)
-ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{40,}={0,2}")
+ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]++|\\++[nrt])++)-----END \1PRIVATE KEY-----")
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
+#: Line ends as they are written inside JSON and other quoted text.
+ESCAPED = re.compile(r"\\+[nrt]")
 HEX = re.compile(r"[0-9A-Fa-f]+")
 OPEN_KEY = b"openssh-key-v1\0"
 
@@ -96,7 +98,7 @@ def find(text: str) -> list[tuple[int, int, str]]:
     if "eyJ" in text:
         spans += [(m.start(), m.end(), "signed_token") for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     if "PRIVATE KEY-----" in text:
-        spans += [(m.start(), m.end(), "private_key") for m in ARMOUR.finditer(text) if is_key(decoded(m[2]))]
+        spans += [(m.start(), m.end(), "private_key") for m in ARMOUR.finditer(text) if is_key(decoded(ESCAPED.sub("", m[2])))]
     spans += [(m.start(), m.end(), "encoded_key") for m in ENCODED.finditer(text) if is_key(decoded(m[0]))]
     return sorted(spans, key=lambda s: (s[0], KINDS[s[2]], s[1]))
 
