@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.llm import (decontaminate, language_id, line_dedup, main_text, mixing, near_dedup, secret_scan, token_counts,
+from eventlens.llm import (decontaminate, filter_audit, language_id, line_dedup, main_text, mixing, near_dedup, secret_scan, token_counts,
                            toxicity, vector_dedup)
 from eventlens.session import use_checkpoint_dir
 
@@ -57,3 +57,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.predicted_languages(table(spark, folder, "documents"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language's documents, in every order of the filters."""
+    return filter_audit.audited_orders(table(spark, folder, "documents"), table(spark, folder, "labels"))
