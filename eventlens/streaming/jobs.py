@@ -18,8 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.functions.hashing import slot
 from eventlens.operators.ranking import top_n
+from eventlens.plans.ads import CAP, blacklist_warnings, number_clicks
+from eventlens.plans.logins import login_bursts
+from eventlens.plans.payments import payment_interval_join, payments_matched
 from eventlens.sources import readers
 from eventlens.streaming.arrival import close_input, read_tagged, start_tagging
+from eventlens.streaming.corrections import Corrections, corrected, corrections_query, on_time, standing, stored_schema
 from eventlens.streaming.ordered import ordered_detector, to_timestamp_us
 from eventlens.streaming.sinks import BatchTable, latest_per_key, persisted
 from eventlens.streaming.windows import (contribution_counts, exploded_windows, window_contributions,
@@ -59,16 +63,16 @@ def run_bounded(spark: SparkSession, job: Job, raw_stream: DataFrame, work_dir:
     rows = _empty_reader_output(spark, job.table, raw_stream.schema)
     close_input(spark, work_dir, rows, shape=job.shape)
     built = job.build(read_tagged(spark, work_dir, rows, shape=job.shape), work_dir)
-    for name, writer, mode in _named(built, job.output_mode):
-        query = (writer.option("checkpointLocation", f"{work_dir}/checkpoints/{name}")
-                 .outputMode(mode).trigger(availableNow=True).start())
+    for query in _started(built, job.output_mode, work_dir, {"availableNow": True}):
         query.awaitTermination()
     return job.result(spark, work_dir)
 
 
-def _named(built, mode: str) -> list:
-    """A job builds one writer, or a list of (name, writer, output mode) for several queries."""
-    return built if isinstance(built, list) else [("query", built, mode)]
+def _started(built, mode: str, work_dir: str, trigger: dict) -> list:
+    """Start what a job builds: one writer, or a list of (name, writer, output mode) for several queries."""
+    named = built if isinstance(built, list) else [("query", built, mode)]
+    return [writer.option("checkpointLocation", f"{work_dir}/checkpoints/{name}").outputMode(mode).trigger(**trigger).start()
+            for name, writer, mode in named]
 
 
 def start(spark: SparkSession, job: Job, raw_stream: DataFrame, work_dir: str,
@@ -78,10 +82,7 @@ def start(spark: SparkSession, job: Job, raw_stream: DataFrame, work_dir: str,
                             available_now=False, interval=interval, shape=job.shape)
     rows = _empty_reader_output(spark, job.table, raw_stream.schema)
     built = job.build(read_tagged(spark, work_dir, rows, shape=job.shape), work_dir)
-    queries = [writer.option("checkpointLocation", f"{work_dir}/checkpoints/{name}")
-               .outputMode(mode).trigger(processingTime=interval).start()
-               for name, writer, mode in _named(built, job.output_mode)]
-    return tagging, queries
+    return tagging, _started(built, job.output_mode, work_dir, {"processingTime": interval})
 
 
 def quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -446,19 +447,28 @@ def _burst_step(machine: dict, events: list, watermark_us: int):
 
 BURSTS_SCHEMA = ("user_id bigint, first_seq bigint, first_fail_ts timestamp, last_fail_ts timestamp, "
                  "fail_count bigint")
-# Rows are never dropped as late; the ordering buffer waits this long for stragglers.
-STRAGGLER_DELAY_S = 2 * 3600
+# Rows at least this far behind are left to the corrections.
+LATE_S = 3
 
 
 def _login_bursts(tagged: DataFrame) -> DataFrame:
     marked = tagged.withColumn("fail", F.coalesce(F.col("event_type") == "fail", F.lit(False)))
-    return ordered_detector(marked, "user_id", ["fail"], _burst_step, BURSTS_SCHEMA,
-                            late_s=None, delay_s=STRAGGLER_DELAY_S)
+    return ordered_detector(marked, "user_id", ["fail"], _burst_step, BURSTS_SCHEMA, late_s=LATE_S, delay_s=LATE_S)
+
+
+def _bursts_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The alert table: bursts as first reported, with those of late users replaced."""
+    return corrected(spark, _file_result(BURSTS_SCHEMA)(spark, work_dir), work_dir, ["user_id"], "first_seq")
 
 
 login_fail_job = Job(
-    "login_events", lambda tagged, work_dir: _file_sink(_login_bursts(tagged), work_dir),
-    _file_result(BURSTS_SCHEMA))
+    "login_events",
+    lambda tagged, work_dir: [
+        ("query", _file_sink(_login_bursts(tagged), work_dir), "append"),
+        ("corrections", corrections_query([tagged], LATE_S, Corrections(
+            work_dir, ["user_id"], {"login_events": (f"{work_dir}/tagged", stored_schema(tagged))}, login_bursts)), "append"),
+    ],
+    _bursts_result)
 
 # --- Order status ----------------------------------------------------------
 
@@ -554,39 +564,62 @@ def run_bounded_pair(spark: SparkSession, job: PairJob, raw_streams: tuple[DataF
         shape = _empty_reader_output(spark, table, raw.schema)
         close_input(spark, side_dir, shape)
         tagged.append(read_tagged(spark, side_dir, shape))
-    writer = job.build(tagged[0], tagged[1], work_dir)
-    query = (writer.option("checkpointLocation", f"{work_dir}/checkpoints/query")
-             .outputMode(job.output_mode).trigger(availableNow=True).start())
-    query.awaitTermination()
+    for query in _started(job.build(*tagged, work_dir), job.output_mode, work_dir, {"availableNow": True}):
+        query.awaitTermination()
     return job.result(spark, work_dir)
 
 
+def start_pair(spark: SparkSession, job: PairJob, raw_streams: tuple[DataFrame, DataFrame], work_dir: str,
+               interval: str = "10 seconds") -> list:
+    """Run ``job`` over two endless raw streams; returns its queries, the tagging ones first."""
+    tagging, tagged = [], []
+    for table, raw in zip(job.tables, raw_streams):
+        side_dir = f"{work_dir}/{table}"
+        shape = _empty_reader_output(spark, table, raw.schema)
+        tagging.append(start_tagging(raw, _reader(table), side_dir, _rejects(table), available_now=False, interval=interval))
+        tagged.append(read_tagged(spark, side_dir, shape))
+    return [*tagging, *_started(job.build(*tagged, work_dir), job.output_mode, work_dir, {"processingTime": interval})]
+
+
+def _pair_corrections(orders: DataFrame, receipts: DataFrame, work_dir: str, judge: Callable[..., DataFrame]):
+    """Judge transactions with a late row again, from all their stored order events and receipts."""
+    history = {name: (f"{work_dir}/{name}/tagged", stored_schema(rows))
+               for name, rows in (("order_events", orders), ("receipts", receipts))}
+    return corrections_query([orders.where(F.col("_marker") | F.col("tx_id").isNotNull()), receipts], LATE_S,
+                             Corrections(work_dir, ["tx_id"], history, judge))
+
+
 PAY_BEFORE_US, PAY_AFTER_US = 3 * MICROS_PER_S, 5 * MICROS_PER_S
-# Neither reconciliation stream drops rows as late; state waits this long for stragglers.
-PAYMENT_DELAY = "1 hour"
 INTERVAL_SCHEMA = ("tx_id string, order_id bigint, event_type string, pay_seq bigint, pay_ts timestamp, "
                    "receipt_seq bigint, receipt_ts timestamp")
 
 
 def _interval_pairs(orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    pays = (orders.where(~F.col("_marker") & F.col("tx_id").isNotNull())
+    pays = (on_time(orders, LATE_S).where(F.col("_marker") | F.col("tx_id").isNotNull())
             .select("tx_id", "order_id", "event_type", F.col("seq").alias("pay_seq"),
                     F.col("ts").alias("pay_ts"))
-            .withWatermark("pay_ts", PAYMENT_DELAY))
-    recs = (receipts.where(~F.col("_marker"))
+            .withWatermark("pay_ts", f"{LATE_S} seconds"))
+    recs = (on_time(receipts, LATE_S)
             .select(F.col("tx_id").alias("r_tx"), F.col("seq").alias("receipt_seq"),
                     F.col("ts").alias("receipt_ts"))
-            .withWatermark("receipt_ts", PAYMENT_DELAY))
+            .withWatermark("receipt_ts", f"{LATE_S} seconds"))
     cond = ((F.col("tx_id") == F.col("r_tx"))
             & (F.col("receipt_ts") >= F.col("pay_ts") - F.expr("INTERVAL 3 SECONDS"))
             & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr("INTERVAL 5 SECONDS")))
     return pays.join(recs, cond, "inner").select(*[c.split()[0] for c in INTERVAL_SCHEMA.split(", ")])
 
 
+def _all_pairs(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    return payment_interval_join(orders, receipts).drop("pay_channel")
+
+
 tx_match_join_job = PairJob(
     ("order_events", "receipts"),
-    lambda orders, receipts, work_dir: _file_sink(_interval_pairs(orders, receipts), work_dir),
-    _file_result(INTERVAL_SCHEMA))
+    lambda orders, receipts, work_dir: [
+        ("query", _file_sink(_interval_pairs(orders, receipts), work_dir), "append"),
+        ("corrections", _pair_corrections(orders, receipts, work_dir, _all_pairs), "append"),
+    ],
+    lambda spark, work_dir: corrected(spark, _file_result(INTERVAL_SCHEMA)(spark, work_dir), work_dir, ["tx_id"], "pay_seq"))
 
 
 def _reconcile_step(machine: dict, events: list, watermark_us: int):
@@ -647,7 +680,7 @@ def _reconciled(orders: DataFrame, receipts: DataFrame) -> DataFrame:
         "tx_id", "seq", "ts", "hw_us", "_marker", F.lit("pay").alias("side"))
     recs = receipts.select("tx_id", "seq", "ts", "hw_us", "_marker", F.lit("receipt").alias("side"))
     return ordered_detector([pays, recs], "tx_id", ["side"], _reconcile_step, RECON_SCHEMA,
-                            late_s=None, delay_s=3600)
+                            late_s=LATE_S, delay_s=LATE_S)
 
 
 class _RouteByStatus:
@@ -670,13 +703,15 @@ def _routed_result(spark: SparkSession, work_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.drop("batch_id")
+    return corrected(spark, out.drop("batch_id"), work_dir, ["tx_id"], "status")
 
 
 tx_match_job = PairJob(
     ("order_events", "receipts"),
-    lambda orders, receipts, work_dir: _reconciled(orders, receipts).writeStream.foreachBatch(
-        _RouteByStatus(work_dir)),
+    lambda orders, receipts, work_dir: [
+        ("query", _reconciled(orders, receipts).writeStream.foreachBatch(_RouteByStatus(work_dir)), "append"),
+        ("corrections", _pair_corrections(orders, receipts, work_dir, payments_matched), "append"),
+    ],
     _routed_result)
 
 
@@ -742,7 +777,6 @@ def late_lines(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # --- Ad clicks: daily cap, blacklist and province counts --------------------
 
-CAP = 100
 DAY_US = 86400 * MICROS_PER_S
 CAPPED_SCHEMA = ("user_id bigint, ad_id bigint, click_day date, kind string, seq bigint, ts timestamp, "
                  "province string, hw_us bigint, day_clicks bigint")
@@ -788,44 +822,99 @@ class _CapBatch:
 
 
 PROVINCE_SCHEMA = "window_end timestamp, province string, clicks bigint"
+CLICK_GROUP = ["user_id", "ad_id", "click_day"]
+BLACKLIST = ["user_id", "ad_id", "click_day", "warn_seq", "warned_at", "day_clicks"]
+# What the late clicks of a (user, ad, day) change: counts to add per province and window range, and its warning.
+CLICK_CHANGES_SCHEMA = ("user_id bigint, ad_id bigint, click_day date, province string, k_lo bigint, k_hi bigint, n bigint, "
+                        "warn_seq bigint, warned_at timestamp, day_clicks bigint, batch_id bigint")
 
 
 def _province_contributions(passed: DataFrame) -> DataFrame:
     return window_contributions(passed, ["province"], MARKET_SIZE_S, MARKET_SLIDE_S)
 
 
+def _dated(clicks: DataFrame) -> DataFrame:
+    return clicks.withColumn("click_day", F.to_date("ts"))
+
+
+def _click_changes(clicks: DataFrame) -> DataFrame:
+    """Judge groups of clicks as a whole, and take off what the stream passed without their late clicks."""
+    def passed(rows: DataFrame, sign: int) -> DataFrame:
+        first = number_clicks(rows).where(F.col("click_no") <= CAP).withColumn("_marker", F.lit(False))
+        counts = window_contributions(first, [*CLICK_GROUP, "province"], MARKET_SIZE_S, MARKET_SLIDE_S)
+        return counts.withColumn("n", F.col("n") * sign)
+
+    changes = passed(clicks, 1).unionByName(passed(on_time(clicks.withColumn("_marker", F.lit(False)), LATE_S), -1))
+    changes = changes.groupBy(*CLICK_GROUP, "province", "k_lo", "k_hi").agg(F.sum("n").alias("n")).where("n != 0")
+    return changes.unionByName(blacklist_warnings(clicks, CAP), allowMissingColumns=True)
+
+
+def _capped(tagged: DataFrame, work_dir: str) -> list:
+    """The cap, and its corrections for late clicks."""
+    capped = ordered_detector(_dated(tagged), CLICK_GROUP, ["province", "hw_us"], _cap_step, CAPPED_SCHEMA,
+                              late_s=LATE_S, delay_s=LATE_S)
+    history = {"ad_clicks": (f"{work_dir}/tagged", stored_schema(tagged))}
+    return [("cap", capped.writeStream.foreachBatch(_CapBatch(work_dir)), "append"),
+            ("corrections", corrections_query([_dated(tagged)], LATE_S, Corrections(
+                work_dir, CLICK_GROUP, history, _click_changes, _dated)), "append")]
+
+
+def _passed_shape(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "seq bigint, ts timestamp, province string")
+
+
+def _province_query(spark: SparkSession, work_dir: str) -> list:
+    """Counts over the passed clicks; a windowed aggregate cannot follow the stateful cap in one query."""
+    passed = read_tagged(spark, work_dir, _passed_shape(spark), table="passed", shape=_province_contributions)
+    counts = contribution_counts(passed, ["province"], MARKET_SIZE_S, MARKET_SLIDE_S, "clicks")
+    return [("provinces", _file_sink(counts.select("window_end", "province", "clicks"), work_dir), "append")]
+
+
 def run_ad_province(spark: SparkSession, raw_stream: DataFrame, work_dir: str) -> DataFrame:
     """Replay finite ad clicks: cap, blacklist, then capped clicks per province and sliding hour.
 
-    Three queries: arrival tagging, the cap (an ordered detector per user, ad
-    and UTC day, whose state is dropped when the day is over), and the
-    province counts over the passed clicks.  A windowed aggregate cannot
-    follow the stateful cap in one query, so each batch of passed clicks goes
-    through a table as partial counts per (province, window range), one file
-    per batch, in the order the cap released them.
+    The cap drops a (user, ad, day)'s state when the day is over.  Its passed clicks go through a table as
+    partial counts per (province, window range) to the province counts.  Late clicks have their whole day
+    judged again, and correct the counts of windows that are closed.
     """
     table = "ad_clicks"
     start_tagging(raw_stream, _reader(table), work_dir, _rejects(table)).awaitTermination()
     shape = _empty_reader_output(spark, table, raw_stream.schema)
     close_input(spark, work_dir, shape)
-    tagged = read_tagged(spark, work_dir, shape).withColumn("click_day", F.to_date("ts"))
-    capped = ordered_detector(tagged, ["user_id", "ad_id", "click_day"], ["province", "hw_us"], _cap_step,
-                              CAPPED_SCHEMA, late_s=None, delay_s=STRAGGLER_DELAY_S + 3600)
-    (capped.writeStream.foreachBatch(_CapBatch(work_dir))
-     .option("checkpointLocation", f"{work_dir}/checkpoints/cap").trigger(availableNow=True)
-     .start().awaitTermination())
-    passed_shape = spark.createDataFrame([], "seq bigint, ts timestamp, province string")
-    close_input(spark, work_dir, passed_shape, table="passed", shape=_province_contributions)
-    passed = read_tagged(spark, work_dir, passed_shape, table="passed", shape=_province_contributions)
-    counts = contribution_counts(passed, ["province"], MARKET_SIZE_S, MARKET_SLIDE_S, "clicks")
-    (counts.select("window_end", "province", "clicks").writeStream.format("parquet")
-     .option("path", f"{work_dir}/output").option("checkpointLocation", f"{work_dir}/checkpoints/provinces")
-     .outputMode("append").trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema(PROVINCE_SCHEMA).parquet(f"{work_dir}/output")
+    for query in _started(_capped(read_tagged(spark, work_dir, shape), work_dir), "append", work_dir, {"availableNow": True}):
+        query.awaitTermination()
+    close_input(spark, work_dir, _passed_shape(spark), table="passed", shape=_province_contributions)
+    for query in _started(_province_query(spark, work_dir), "append", work_dir, {"availableNow": True}):
+        query.awaitTermination()
+    return province_clicks(spark, work_dir)
+
+
+def start_ad_province(spark: SparkSession, raw_stream: DataFrame, work_dir: str, interval: str = "10 seconds") -> list:
+    """Run the ad job over an endless stream of clicks; returns its queries.
+
+    Read its tables with :func:`province_clicks` and :func:`blacklist`.
+    """
+    table = "ad_clicks"
+    tagging = start_tagging(raw_stream, _reader(table), work_dir, _rejects(table), available_now=False, interval=interval)
+    tagged = read_tagged(spark, work_dir, _empty_reader_output(spark, table, raw_stream.schema))
+    built = [*_capped(tagged, work_dir), *_province_query(spark, work_dir)]
+    return [tagging, *_started(built, "append", work_dir, {"processingTime": interval})]
+
+
+def province_clicks(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The ad job's counts of closed windows, with the changes that late clicks made since."""
+    counts = _file_result(PROVINCE_SCHEMA)(spark, work_dir)
+    _, changes = standing(spark, work_dir, CLICK_GROUP, CLICK_CHANGES_SCHEMA)
+    changes = changes.where("n IS NOT NULL").select("n", "province", F.explode(F.sequence("k_lo", "k_hi")).alias("k"))
+    end = F.timestamp_seconds(F.col("k") * MARKET_SLIDE_S + MARKET_SIZE_S)
+    both = counts.unionByName(changes.select(end.alias("window_end"), "province", F.col("n").alias("clicks")))
+    return both.groupBy("window_end", "province").agg(F.sum("clicks").alias("clicks")).where("clicks != 0")
 
 
 def blacklist(spark: SparkSession, work_dir: str) -> DataFrame:
     """The ad job's blacklist table, as blacklist warnings."""
     schema = ("user_id bigint, ad_id bigint, click_day date, warn_seq bigint, warned_at timestamp, "
               "day_clicks bigint, batch_id bigint")
-    return BatchTable(f"{work_dir}/blacklist").read(spark, schema).drop("batch_id")
+    warned = BatchTable(f"{work_dir}/blacklist").read(spark, schema).drop("batch_id")
+    again, changes = standing(spark, work_dir, CLICK_GROUP, CLICK_CHANGES_SCHEMA)
+    return warned.join(again, CLICK_GROUP, "left_anti").unionByName(changes.where("warn_seq IS NOT NULL").select(BLACKLIST)).select(BLACKLIST)
