@@ -25,6 +25,8 @@ from eventlens.sources import readers
 from eventlens.streaming.arrival import close_input, read_tagged, start_tagging
 from eventlens.streaming.corrections import Corrections, corrected, corrections_query, on_time, standing, stored_schema
 from eventlens.streaming.ordered import ordered_detector, to_timestamp_us
+from eventlens.streaming.rankings import ChangeLog, OpenRankings, RevisedRankings
+from eventlens.streaming.settlement import STATUS_SCHEMA, settled_orders
 from eventlens.streaming.sinks import BatchTable, latest_per_key, persisted
 from eventlens.streaming.windows import (contribution_counts, exploded_windows, window_contributions,
                                           window_counts)
@@ -160,21 +162,22 @@ hot_items_job = Job(
     _batch_result("window_end timestamp, rank int, item_id bigint, view_count bigint"),
     shape=_item_contributions)
 
-# The ranking stated in SQL over each batch of closed-window counts.
+# The ranking stated in SQL over a view of counts: those a batch changed and those ranked before.
 RANKING_SQL = """
-SELECT true AS is_add, item_id, cnt, window_end, row_num FROM (
+SELECT item_id, cnt, window_end, row_num FROM (
   SELECT item_id, cnt, window_end,
          CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS BIGINT) AS row_num
   FROM {view}
 ) WHERE row_num <= 5
 """
 
-# Counting stated in SQL over the registered stream of (row, window) pairs.
+# Counting stated in SQL over the registered stream of behaviour rows, whose event time is ts.
+# A view counts only in windows that end after every event that arrived before it.
 COUNTING_SQL = """
-SELECT item_id, window_end, count(*) AS cnt
-FROM {view}
-WHERE _marker OR behavior = 'pv'
-GROUP BY item_id, window_end
+SELECT item_id, w.end AS window_end, count(*) AS cnt
+FROM (SELECT item_id, hw_us, window(ts, '1 hour', '5 minutes') AS w FROM {view} WHERE behavior = 'pv')
+WHERE hw_us IS NULL OR hw_us < unix_micros(w.end)
+GROUP BY item_id, w
 """
 
 
@@ -182,40 +185,46 @@ class _SqlRanking:
     def __init__(self, view: str):
         self.view = view
 
-    def __call__(self, batch: DataFrame) -> DataFrame:
-        batch.createOrReplaceTempView(self.view)
-        return batch.sparkSession.sql(RANKING_SQL.format(view=self.view))
+    def __call__(self, counts: DataFrame) -> DataFrame:
+        counts.createOrReplaceTempView(self.view)
+        return counts.sparkSession.sql(RANKING_SQL.format(view=self.view))
 
 
 def _sql_counts(tagged: DataFrame, view: str) -> DataFrame:
-    windows = exploded_windows(tagged, ITEM_SIZE_S, ITEM_SLIDE_S, ["item_id", "behavior"])
-    windows.createOrReplaceTempView(view)
+    tagged.withWatermark("ts", "0 seconds").createOrReplaceTempView(view)
     return tagged.sparkSession.sql(COUNTING_SQL.format(view=view))
 
 
-CHANGELOG_SCHEMA = "is_add boolean, item_id bigint, cnt bigint, window_end timestamp, row_num bigint"
+def _item_change_log(counts: DataFrame, work_dir: str, view: str):
+    rankings = OpenRankings(f"{work_dir}/standing", "item_id", "cnt", 2 * ITEM_SIZE_S, _SqlRanking(view))
+    return counts.writeStream.foreachBatch(ChangeLog(work_dir, rankings))
+
+
+CHANGELOG_SCHEMA = "item_id bigint, cnt bigint, window_end timestamp, row_num bigint, is_add boolean"
+
+
+def change_log(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Additions and removals of ranking rows, with the batch that made them."""
+    return BatchTable(f"{work_dir}/output").read(spark, f"{CHANGELOG_SCHEMA}, batch_id bigint")
 
 
 def _changelog_result(spark: SparkSession, work_dir: str) -> DataFrame:
     """Apply the change log: the ranking rows that stand after all additions and removals."""
-    log = BatchTable(f"{work_dir}/output").read(spark, f"{CHANGELOG_SCHEMA}, batch_id bigint")
-    net = log.groupBy("item_id", "cnt", "window_end", "row_num").agg(
+    net = change_log(spark, work_dir).groupBy("item_id", "cnt", "window_end", "row_num").agg(
         F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("_n"))
     return net.where("_n > 0").select("item_id", "cnt", "window_end", "row_num")
 
 
 hot_items_sql_job = Job(
     "behavior_log",
-    lambda tagged, work_dir: _each_batch(_sql_counts(tagged, "behavior_windows"), work_dir,
-                                         _SqlRanking("closed_item_counts")),
-    _changelog_result)
+    lambda tagged, work_dir: _item_change_log(_sql_counts(tagged, "behavior_stream"), work_dir, "item_counts"),
+    _changelog_result, output_mode="update")
 
 hot_items_table_job = Job(
     "behavior_log",
-    lambda tagged, work_dir: _each_batch(
-        _item_counts(tagged).select("item_id", F.col("view_count").alias("cnt"), "window_end"),
-        work_dir, _SqlRanking("item_count_table")),
-    _changelog_result, shape=_item_contributions)
+    lambda tagged, work_dir: _item_change_log(
+        contribution_counts(tagged, ["item_id"], ITEM_SIZE_S, ITEM_SLIDE_S, "cnt", append=False), work_dir, "item_count_table"),
+    _changelog_result, output_mode="update", shape=_item_contributions)
 
 # --- Marketing -------------------------------------------------------------
 
@@ -472,48 +481,8 @@ login_fail_job = Job(
 
 # --- Order status ----------------------------------------------------------
 
-STATUS_SCHEMA = "order_id bigint, status string, create_ts timestamp, pay_ts timestamp"
-WATERMARK_DELAY_US = 3 * MICROS_PER_S
-
-
-def _first_rows(tagged: DataFrame) -> DataFrame:
-    rows = tagged.where(~F.col("_marker") & F.col("event_type").isin("create", "pay"))
-
-    def first(kind):
-        return F.min(F.when(F.col("event_type") == kind, F.struct("seq", "ts", "hw_us"))).alias(kind)
-    return rows.groupBy("order_id").agg(first("create"), first("pay"))
-
-
-def settle(firsts: DataFrame) -> DataFrame:
-    """Statuses from each order's first create and first pay by arrival, judged with event-time timers.
-
-    ``W(r)`` is a row's high-water mark less the 3 s delay.  A create waits
-    15 minutes for its pay; a pay whose timer already fired (``W(pay)`` at or
-    past the deadline) gives both ``timed_out`` and ``orphan_payment``.  A pay
-    seen before its create gives both when ``W(create)`` has reached the pay.
-    """
-    c, p = F.col("create"), F.col("pay")
-    w_pay = p["hw_us"] - F.lit(WATERMARK_DELAY_US)
-    w_create = c["hw_us"] - F.lit(WATERMARK_DELAY_US)
-    deadline = F.unix_micros(c["ts"]) + F.lit(ORDER_TIMEOUT_US)
-    both = c.isNotNull() & p.isNotNull()
-    create_first = both & (c["seq"] < p["seq"])
-    pay_first = both & (p["seq"] < c["seq"])
-    fired_before_pay = create_first & F.coalesce(w_pay >= deadline, F.lit(False))
-    fired_before_create = pay_first & F.coalesce(w_create >= F.unix_micros(p["ts"]), F.lit(False))
-    statuses = (F.when(p.isNull(), F.array(F.lit("timed_out")))
-                .when(c.isNull(), F.array(F.lit("orphan_payment")))
-                .when(fired_before_pay | fired_before_create,
-                      F.array(F.lit("timed_out"), F.lit("orphan_payment")))
-                .when(pay_first, F.array(F.lit("paid_before_create")))
-                .when(F.unix_micros(p["ts"]) < deadline, F.array(F.lit("paid")))
-                .otherwise(F.array(F.lit("paid_late"))))
-    return firsts.select("order_id", F.explode(statuses).alias("status"),
-                         c["ts"].alias("create_ts"), p["ts"].alias("pay_ts"))
-
-
-class _SettleBatch:
-    """``foreachBatch`` body: settle the orders updated in this batch; main and side tables."""
+class _RouteSettled:
+    """``foreachBatch`` body: paid orders to the main table, the others to the side table."""
 
     MAIN = ("paid", "paid_before_create")
 
@@ -522,24 +491,21 @@ class _SettleBatch:
         self.side = BatchTable(f"{work_dir}/side_output")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(settle(batch)) as settled:
+        with persisted(batch) as settled:
             self.main.write(settled.where(F.col("status").isin(*self.MAIN)), batch_id)
             self.side.write(settled.where(~F.col("status").isin(*self.MAIN)), batch_id)
 
 
-def _status_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Each order's rows from the latest batch that settled it, across the main and side tables."""
-    schema = f"{STATUS_SCHEMA}, batch_id bigint"
-    rows = (BatchTable(f"{work_dir}/output").read(spark, schema)
-            .unionByName(BatchTable(f"{work_dir}/side_output").read(spark, schema)))
-    latest = rows.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["order_id", "batch_id"]).drop("batch_id")
+def settled_side(spark: SparkSession, work_dir: str, table: str = "side_output") -> DataFrame:
+    """The order job's side table (or its main one, ``output``), keyed by order and status."""
+    rows = BatchTable(f"{work_dir}/{table}").read(spark, f"{STATUS_SCHEMA}, batch_id bigint")
+    return latest_per_key(rows, ["order_id", "status"])
 
 
 order_status_job = Job(
     "order_events",
-    lambda tagged, work_dir: _first_rows(tagged).writeStream.foreachBatch(_SettleBatch(work_dir)),
-    _status_result, output_mode="update")
+    lambda tagged, work_dir: settled_orders(tagged).writeStream.foreachBatch(_RouteSettled(work_dir)),
+    lambda spark, work_dir: settled_side(spark, work_dir, "output").unionByName(settled_side(spark, work_dir)))
 
 # --- Payments and receipts: two input streams -------------------------------
 
@@ -720,35 +686,16 @@ tx_match_job = PairJob(
 PAGE_RANK_SCHEMA = "window_end timestamp, rank int, url string, hits bigint"
 
 
-class _RerankTouched:
-    """``foreachBatch`` body: revise the ranking of every window whose counts changed.
+def _rank_pages(counts: DataFrame) -> DataFrame:
+    ranked = top_n(counts, ["window_end"], [F.desc("hits"), F.asc("url")], TOP)
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "url", "hits")
 
-    Counts only grow.  A URL outside a window's current top five that did not
-    change still has five URLs above it, so the new top five comes from the
-    old ranking rows plus the URLs updated in this batch.  Only the ranking
-    table (at most five rows per window) is read back, never the full counts.
-    Rankings are upserted by (window_end, rank).
-    """
 
-    def __init__(self, work_dir: str):
-        self.ranks = BatchTable(f"{work_dir}/output")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self.ranks.has(spark, batch_id):
-            return
-        changed = batch.select("window_end", "url", "hits")
-        candidates = changed
-        if self.ranks.exists(spark):
-            old = latest_per_key(self.ranks.read(spark, f"{PAGE_RANK_SCHEMA}, batch_id bigint")
-                                 .where(F.col("batch_id") < batch_id), ["window_end", "rank"])
-            touched = changed.select("window_end").distinct()
-            candidates = changed.unionByName(
-                old.join(touched, "window_end", "left_semi").select("window_end", "url", "hits"))
-        current = candidates.groupBy("window_end", "url").agg(F.max("hits").alias("hits"))
-        ranked = top_n(current, ["window_end"], [F.desc("hits"), F.asc("url")], TOP)
-        self.ranks.write(ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "url", "hits"),
-                         batch_id)
+def _page_rankings(tagged: DataFrame, work_dir: str):
+    """Revise the ranking of every window whose counts changed."""
+    open_s = 2 * PAGE_SIZE_S + PAGE_ALLOWED_US // MICROS_PER_S
+    rankings = OpenRankings(f"{work_dir}/standing", "url", "hits", open_s, _rank_pages)
+    return _page_counts(tagged).writeStream.foreachBatch(RevisedRankings(work_dir, rankings))
 
 
 def _late_lines(tagged: DataFrame) -> DataFrame:
@@ -762,7 +709,7 @@ def _late_lines(tagged: DataFrame) -> DataFrame:
 hot_pages_job = Job(
     "access_log",
     lambda tagged, work_dir: [
-        ("rankings", _page_counts(tagged).writeStream.foreachBatch(_RerankTouched(work_dir)), "update"),
+        ("rankings", _page_rankings(tagged, work_dir), "update"),
         ("late_lines", _late_lines(tagged).writeStream.format("parquet")
          .option("path", f"{work_dir}/late_lines"), "append"),
     ],

@@ -70,6 +70,10 @@ class BatchTable:
             # Another attempt of the same batch won; drop this run's own copy.
             fs.delete(src, True)
 
+    def read_batch(self, spark: SparkSession, schema: str, batch_id: int) -> DataFrame:
+        """The rows of one batch, without looking at the others."""
+        return spark.read.schema(schema).option("basePath", self.path).parquet(self._final(batch_id))
+
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         reader = spark.read
         if schema:
