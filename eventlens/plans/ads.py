@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventlens.functions.timefmt import utc_day
 from eventlens.operators.scan import Running, running, time_bucket
 from eventlens.operators.windows import sliding_counts
-from eventlens.sources.readers import read_ad_log
+from eventlens.sources.readers import read_ad_log, read_behavior_log
 from eventlens.sources.tables import load
 
 CAP = 100
@@ -58,6 +58,21 @@ def ad_clicks_by_province(clicks: DataFrame, cap: int = CAP, size_s: int = SIZE_
                           size_s, slide_s, "clicks")
 
 
+def ad_purchases(clicks: DataFrame, behavior: DataFrame, cap: int = CAP) -> DataFrame:
+    """Per ad, its capped clicks and the purchases credited to them: each to its user's latest click before it, on any ad."""
+    passed = capped_clicks(clicks, cap)
+    bought = behavior.where("behavior = 'buy'").select("user_id", "ts", "seq", F.lit(None).cast("bigint").alias("ad_id"), F.lit(1).alias("later"))
+    both = passed.select("user_id", "ts", "seq", "ad_id", F.lit(0).alias("later")).unionByName(bought)
+    # a click of the same second counts as earlier than the purchase
+    credited = running(both, ["user_id"], [F.col("ts"), F.col("later"), F.col("seq")], time_bucket("ts", 3600),
+                       [Running("click", F.when(F.col("later") == 0, F.struct("ts", "seq", "ad_id")), "max", "before")])
+    purchases = (credited.where("later = 1 AND click IS NOT NULL").groupBy(F.col("click.ad_id").alias("ad_id"))
+                 .agg(F.count("*").alias("purchases"), F.count_distinct("user_id").alias("buyers")))
+    totals = passed.groupBy("ad_id").agg(F.count("*").alias("clicks"), F.count_distinct("user_id").alias("clickers"))
+    return totals.join(purchases, "ad_id", "left").fillna(0, ["purchases", "buyers"]).select(
+        "ad_id", "clicks", "clickers", "purchases", "buyers")
+
+
 def _clicks(spark: SparkSession, folder: str) -> DataFrame:
     return read_ad_log(load(spark, folder, "ad_clicks"))
 
@@ -76,3 +91,7 @@ def run_blacklist_warnings(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ad_clicks_by_province(spark: SparkSession, folder: str) -> DataFrame:
     return ad_clicks_by_province(_clicks(spark, folder))
+
+
+def run_ad_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return ad_purchases(_clicks(spark, folder), read_behavior_log(load(spark, folder, "behavior_log")))

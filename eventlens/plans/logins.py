@@ -1,13 +1,15 @@
-"""Login failures: bursts inside a fixed two-second horizon, and adjacent failure pairs."""
+"""Logins: bursts of failures, adjacent failure pairs, accounts that share addresses, and accounts taken over."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from eventlens.functions.timefmt import MICROS
+from eventlens.operators.components import connected_components
 from eventlens.operators.scan import Running, running, time_bucket
 from eventlens.operators.sequences import BUCKET_S, consecutive_pairs, with_neighbours
-from eventlens.sources.readers import read_login_log
+from eventlens.session import use_checkpoint_dir
+from eventlens.sources.readers import read_behavior_log, read_login_log
 from eventlens.sources.tables import load
 
 FAIL = "fail"
@@ -102,6 +104,52 @@ def login_bursts(logins: DataFrame, horizon_s: int = HORIZON_S, min_fails: int =
         F.timestamp_seconds("last").alias("last_fail_ts"), "fail_count")
 
 
+def account_groups(logins: DataFrame) -> DataFrame:
+    """Users linked by shared addresses, directly or over others: ``user_id, group_id, group_users``.
+
+    Addresses are nodes beside the users, so an address shared by very many users has one link to each of
+    them and not one per pair.  Users sort before addresses, so a group's smallest node is a user.
+    """
+    def node(user: Column, address: Column) -> Column:
+        return F.struct(address.isNotNull().alias("address_node"), user.alias("user_id"), address.alias("ip"))
+
+    nobody, nowhere = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    links = logins.where("ip != ''").select(node(nobody, F.col("ip")).alias("a"), node(F.col("user_id"), nowhere).alias("b"))
+    linked = connected_components(links).where("NOT node.address_node").select("node.user_id", F.col("component.user_id").alias("group_id"))
+    groups = logins.select("user_id").distinct().join(linked, "user_id", "left").withColumn("group_id", F.coalesce("group_id", "user_id"))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_users"))
+    return groups.join(sizes, "group_id").select("user_id", "group_id", "group_users")
+
+
+def account_takeovers(logins: DataFrame, behavior: DataFrame) -> DataFrame:
+    """Logins that succeeded after a burst of failures since the user's login before, with what was bought until the next.
+
+    Purchases meet logins through a scan over both, in the order of time, so a busy user is spread over hours.
+    """
+    order, bucket = [F.col("ts"), F.col("seq")], time_bucket("ts", BUCKET_S)
+    is_login = F.col("event_type") == "success"
+    moment = F.struct("ts", "seq")
+    linked = running(logins, ["user_id"], order, bucket, [Running("login", F.when(is_login, moment), "min", "from")])
+    bursts = login_bursts(logins).select(F.col("first_seq").alias("seq"), F.lit(1).alias("burst"))
+    stretches = (linked.where("login IS NOT NULL").join(bursts, "seq", "left").groupBy("user_id", "login")
+                 .agg(F.count_if(F.col("event_type") == FAIL).alias("failures"), F.max("burst").alias("burst")).where("burst = 1"))
+    known = logins.where(is_login & F.col("ip").isNotNull()).groupBy("user_id", "ip").agg(F.min(moment).alias("first"))
+    suspects = (stretches.join(logins.where(is_login).select("user_id", "seq", "ip"), [F.col("login.seq") == F.col("seq")], "left_outer")
+                .select(stretches["user_id"], "login", "ip", "failures").join(known, ["user_id", "ip"], "left"))
+
+    # purchases belong to the latest second with a login at or before them
+    purchases = behavior.where("behavior = 'buy'").select("user_id", "ts", F.lit(False).alias("login_here"))
+    seconds = logins.where(is_login).select("user_id", "ts", F.lit(True).alias("login_here")).distinct()
+    both = running(purchases.unionByName(seconds).withColumn("later", (~F.col("login_here")).cast("int")), ["user_id"],
+                   [F.col("ts"), F.col("later")], time_bucket("ts", BUCKET_S),
+                   [Running("since", F.when(F.col("login_here"), F.col("ts")), "max", "upto")])
+    bought = both.where("NOT login_here AND since IS NOT NULL").groupBy("user_id", "since").agg(F.count("*").alias("purchases"))
+    return suspects.join(bought, (suspects["user_id"] == bought["user_id"]) & (F.col("login.ts") == F.col("since")), "left").select(
+        suspects["user_id"], F.col("login.seq").alias("login_seq"), F.col("login.ts").alias("login_ts"), "ip", "failures",
+        F.when(F.col("ip").isNotNull(), F.col("first") == F.col("login")).alias("new_address"),
+        F.coalesce("purchases", F.lit(0)).alias("purchases"))
+
+
 def _logins(spark: SparkSession, folder: str) -> DataFrame:
     return read_login_log(load(spark, folder, "login_events"))
 
@@ -112,3 +160,12 @@ def run_login_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_login_fail_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return login_fail_pairs(_logins(spark, folder))
+
+
+def run_account_groups(spark: SparkSession, folder: str) -> DataFrame:
+    use_checkpoint_dir(spark)
+    return account_groups(_logins(spark, folder))
+
+
+def run_account_takeovers(spark: SparkSession, folder: str) -> DataFrame:
+    return account_takeovers(_logins(spark, folder), read_behavior_log(load(spark, folder, "behavior_log")))

@@ -1,9 +1,10 @@
-"""App marketing: event counts per channel and behaviour, and in total, over hours sliding by five seconds."""
+"""App marketing: event counts over hours sliding by five seconds, and the channels that bring in installs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from eventlens.operators.scan import Running, running, time_bucket
 from eventlens.operators.windows import sliding_counts
 from eventlens.sources.readers import read_market_log
 from eventlens.sources.tables import load
@@ -31,6 +32,16 @@ def marketing_total(market: DataFrame, exclude=("INSTALL",), size_s: int = SIZE_
                          F.lit(TOTAL).alias("behavior"), "event_count")
 
 
+def install_attribution(market: DataFrame) -> DataFrame:
+    """Every install with the user's latest earlier click, on any channel and however long ago."""
+    click = F.when(F.col("behavior") == "CLICK", F.struct("ts", "seq", "channel"))
+    linked = running(market.where("behavior IN ('CLICK', 'INSTALL')"), ["user_id"], [F.col("ts"), F.col("seq")],
+                     time_bucket("ts", 86_400), [Running("click", click, "max", "before")])
+    return linked.where("behavior = 'INSTALL'").select(
+        F.col("seq").alias("install_seq"), "user_id", F.col("ts").alias("install_ts"), F.col("channel").alias("install_channel"),
+        F.col("click.seq").alias("click_seq"), F.col("click.ts").alias("click_ts"), F.col("click.channel").alias("click_channel"))
+
+
 def _market(spark: SparkSession, folder: str) -> DataFrame:
     return read_market_log(load(spark, folder, "market_events"))
 
@@ -41,3 +52,7 @@ def run_marketing_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_marketing_total(spark: SparkSession, folder: str) -> DataFrame:
     return marketing_total(_market(spark, folder))
+
+
+def run_install_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return install_attribution(_market(spark, folder))

@@ -8,6 +8,10 @@ late for every window it belongs to goes to the late-lines output.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.functions.text import leaderboard
@@ -83,13 +87,8 @@ def _end_of(index_col, size_s: int, slide_s: int):
     return F.timestamp_micros(index_col * F.lit(slide_s * MICROS) + F.lit(size_s * MICROS))
 
 
-def page_counts_with_lateness(access: DataFrame, size_s: int = SIZE_S, slide_s: int = SLIDE_S,
-                              delay_s: int = DELAY_S, lateness_s: int = LATENESS_S) -> DataFrame:
-    """Every count a windowed URL counter emits: ``window_end, url, revision, hits``.
-
-    Revision 0 is the on-time count; revision k adds the k-th late-but-allowed
-    line by arrival order.
-    """
+def _lateness_parts(access: DataFrame, size_s: int, slide_s: int, delay_s: int, lateness_s: int) -> tuple[DataFrame, DataFrame]:
+    """On-time counts per URL and window index ``_w``, and one row per (revising line, window)."""
     lines = classify_lateness(access, size_s, slide_s, delay_s, lateness_s)
     # On-time counts: lines sharing (url, first on-time window, last window) are
     # counted once before spreading over their windows.
@@ -101,6 +100,17 @@ def page_counts_with_lateness(access: DataFrame, size_s: int = SIZE_S, slide_s:
     revisions = (lines.where(F.col("rev_lo") < F.least(F.col("on_lo"), F.col("w_hi") + 1))
                  .select("url", "seq", F.explode(F.sequence(
                      "rev_lo", F.least(F.col("on_lo"), F.col("w_hi") + 1) - 1)).alias("_w")))
+    return on_time, revisions
+
+
+def page_counts_with_lateness(access: DataFrame, size_s: int = SIZE_S, slide_s: int = SLIDE_S,
+                              delay_s: int = DELAY_S, lateness_s: int = LATENESS_S) -> DataFrame:
+    """Every count a windowed URL counter emits: ``window_end, url, revision, hits``.
+
+    Revision 0 is the on-time count; revision k adds the k-th late-but-allowed
+    line by arrival order.
+    """
+    on_time, revisions = _lateness_parts(access, size_s, slide_s, delay_s, lateness_s)
     numbered = running(revisions, ["url", "_w"], [F.col("seq")], seq_bucket("seq", 1 << 20),
                        [Running("revision", F.lit(1), "sum", "upto")])
     revised = (numbered.join(on_time, ["url", "_w"], "left")
@@ -113,6 +123,48 @@ def page_counts_with_lateness(access: DataFrame, size_s: int = SIZE_S, slide_s:
     return first.unionByName(revised)
 
 
+def _revised_rankings(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Rankings after every revision, from a stream sorted by window and revision; only ``n`` URLs are kept in between."""
+    out, window, top = [], None, {}
+    rows = (row for batch in batches for row in zip(*[batch.column(c).to_pylist() for c in ("_w", "revision", "url", "hits")]))
+    for (w, revision), changed in groupby(rows, key=lambda row: row[:2]):
+        top = top if w == window else {}
+        window = w
+        top.update((url, hits) for _, _, url, hits in changed)
+        top = dict(sorted(top.items(), key=lambda entry: (-entry[1], entry[0]))[:n])
+        out += [(w, revision, rank, url, hits) for rank, (url, hits) in enumerate(top.items(), 1)]
+        if len(out) > 10_000:
+            yield _ranking_batch(out)
+            out = []
+    if out:
+        yield _ranking_batch(out)
+
+
+def _ranking_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"_w": pa.int64(), "revision": pa.int32(), "rank": pa.int32(), "url": pa.string(), "hits": pa.int64()}
+    return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds.values())], list(kinds))
+
+
+def page_revision_rankings(access: DataFrame, n: int = TOP, size_s: int = SIZE_S, slide_s: int = SLIDE_S,
+                           delay_s: int = DELAY_S, lateness_s: int = LATENESS_S) -> DataFrame:
+    """Every window's top URLs as first published and after each revising line: ``window_end, revision, rank, url, hits``.
+
+    A revision raises one URL by one line, so the ranking after it is found among the ranking before it and
+    that URL.  A task passes through the revisions of its windows in order and keeps one ranking.
+    """
+    on_time, revisions = _lateness_parts(access, size_s, slide_s, delay_s, lateness_s)
+    order, bucket = [F.col("seq")], seq_bucket("seq", 1 << 20)
+    of_url = running(revisions, ["url", "_w"], order, bucket, [Running("more", F.lit(1), "sum", "upto")])
+    numbered = running(of_url, ["_w"], order, bucket, [Running("revision", F.lit(1), "sum", "upto")])
+    revised = (numbered.join(on_time, ["url", "_w"], "left")
+               .select("_w", F.col("revision").cast("int").alias("revision"), "url", (F.coalesce("on_time", F.lit(0)) + F.col("more")).alias("hits")))
+    first = top_n(on_time, ["_w"], [F.desc("on_time"), F.asc("url")], n).select("_w", F.lit(0).alias("revision"), "url", F.col("on_time").alias("hits"))
+    rows = first.unionByName(revised).withColumn("hits", F.col("hits").cast("bigint"))
+    rankings = (rows.repartition("_w").sortWithinPartitions("_w", "revision")
+                .mapInArrow(lambda batches: _revised_rankings(batches, n), "_w BIGINT, revision INT, rank INT, url STRING, hits BIGINT"))
+    return rankings.select(_end_of(F.col("_w"), size_s, slide_s).alias("window_end"), "revision", "rank", "url", "hits")
+
+
 def late_events(access: DataFrame, size_s: int = SIZE_S, slide_s: int = SLIDE_S,
                 delay_s: int = DELAY_S, lateness_s: int = LATENESS_S) -> DataFrame:
     """Lines too late for every window holding them: ``seq, ip, user_id, ts, method, url``."""
@@ -169,3 +221,7 @@ def run_page_leaderboard_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_page_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return page_unique_visitors(_access(spark, folder))
+
+
+def run_page_revision_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    return page_revision_rankings(_access(spark, folder))

@@ -365,30 +365,34 @@ def _create_pay_step(machine: dict, events: list, watermark_us: int):
     """Each create takes the first later pay within 15 min; otherwise it times out."""
     open_creates = machine.get("open", [])
     out = []
+
+    def close(create: dict, pay: dict | None) -> None:
+        deadline = create["ts_us"] + ORDER_TIMEOUT_US
+        paid = pay is not None and pay["ts_us"] < deadline
+        out.append({"create_seq": create["seq"], "create_ts": to_timestamp_us(create["ts_us"]),
+                    "status": "paid" if paid else "timed_out", "pay_seq": pay["seq"] if paid else None,
+                    "pay_ts": to_timestamp_us(pay["ts_us"]) if paid else None,
+                    "timeout_ts": None if paid else to_timestamp_us(deadline)})
+
     for e in events:
         if e["kind"] == "create":
             open_creates.append({"seq": e["seq"], "ts_us": e["ts_us"]})
         elif e["kind"] == "pay":
             for c in open_creates:
-                if e["ts_us"] < c["ts_us"] + ORDER_TIMEOUT_US:
-                    out.append({"create_seq": c["seq"], "result": "paid",
-                                "event_ts": to_timestamp_us(e["ts_us"])})
-                else:
-                    out.append({"create_seq": c["seq"], "result": "timed_out",
-                                "event_ts": to_timestamp_us(c["ts_us"] + ORDER_TIMEOUT_US)})
+                close(c, e)
             open_creates = []
     still = []
     for c in open_creates:
         if c["ts_us"] + ORDER_TIMEOUT_US <= watermark_us:
-            out.append({"create_seq": c["seq"], "result": "timed_out",
-                        "event_ts": to_timestamp_us(c["ts_us"] + ORDER_TIMEOUT_US)})
+            close(c, None)
         else:
             still.append(c)
     deadline = min((c["ts_us"] + ORDER_TIMEOUT_US for c in still), default=None)
     return ({"open": still} if still else {}), out, deadline
 
 
-CREATE_PAY_SCHEMA = "order_id bigint, create_seq bigint, result string, event_ts timestamp"
+CREATE_PAY_SCHEMA = ("order_id bigint, create_seq bigint, create_ts timestamp, status string, pay_seq bigint, pay_ts timestamp, "
+                     "timeout_ts timestamp")
 
 
 def _create_pay(tagged: DataFrame) -> DataFrame:
@@ -398,8 +402,8 @@ def _create_pay(tagged: DataFrame) -> DataFrame:
                             late_s=3, delay_s=3)
 
 
-class _SplitByResult:
-    """``foreachBatch`` body: paid results to the main table, timeouts to the side table."""
+class _SplitByStatus:
+    """``foreachBatch`` body: paid creates to the main table, timeouts to the side table."""
 
     def __init__(self, work_dir: str):
         self.main = BatchTable(f"{work_dir}/output")
@@ -407,8 +411,12 @@ class _SplitByResult:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         with persisted(batch) as rows:
-            self.main.write(rows.where(F.col("result") == "paid"), batch_id)
-            self.side.write(rows.where(F.col("result") != "paid"), batch_id)
+            self.main.write(rows.where(F.col("status") == "paid"), batch_id)
+            self.side.write(rows.where(F.col("status") != "paid"), batch_id)
+
+
+def _create_pay_query(tagged: DataFrame, work_dir: str):
+    return _create_pay(tagged).writeStream.foreachBatch(_SplitByStatus(work_dir))
 
 
 def _create_pay_result(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -418,10 +426,13 @@ def _create_pay_result(spark: SparkSession, work_dir: str) -> DataFrame:
     return main.unionByName(side).drop("batch_id")
 
 
+orders_paid_job = Job("order_events", _create_pay_query, _create_pay_result)
+
+# The same detection, each create with the one time that settled it.
 order_timeout_cep_job = Job(
-    "order_events",
-    lambda tagged, work_dir: _create_pay(tagged).writeStream.foreachBatch(_SplitByResult(work_dir)),
-    _create_pay_result)
+    "order_events", _create_pay_query,
+    lambda spark, work_dir: _create_pay_result(spark, work_dir).select(
+        "order_id", "create_seq", F.col("status").alias("result"), F.coalesce("pay_ts", "timeout_ts").alias("event_ts")))
 
 
 def _burst_step(machine: dict, events: list, watermark_us: int):

@@ -83,6 +83,7 @@ def settled_orders(tagged: DataFrame) -> DataFrame:
             times = [pd.Series([side and pd.Timestamp(side[0], unit="us")] * len(statuses), dtype="datetime64[us]") for side in sides.values()]
             yield pd.DataFrame({"order_id": key[0], "status": statuses, "create_ts": times[0], "pay_ts": times[1]})
         state.update((*(sides["create"] or (None,) * 3), *(sides["pay"] or (None,) * 3), len(statuses)))
-        state.setTimeoutTimestamp(max(again or watermark_us + KEEP_US, watermark_us + 1000) // 1000 + 1)
+        latest = max(watermark_us, *(side[0] for side in sides.values() if side is not None))
+        state.setTimeoutTimestamp(max(again or latest + KEEP_US, watermark_us + 1000) // 1000 + 1)
 
     return rows.groupBy("order_id").applyInPandasWithState(settle, STATUS_SCHEMA, STATE, "append", GroupStateTimeout.EventTimeTimeout)

@@ -56,13 +56,13 @@ class BatchTable:
         names = [status.getPath().getName() for status in fs.listStatus(p)]
         return [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
         """Write ``df`` as batch ``batch_id`` unless that batch is already in place."""
         spark = df.sparkSession
         if self.has(spark, batch_id):
             return
         staging = f"{self.path}/_staging/{batch_id}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(staging)
+        df.write.mode("errorifexists").parquet(staging, partitionBy=partition_by)
         fs, src = _hadoop_path(spark, staging)
         _, dst = _hadoop_path(spark, self._final(batch_id))
         fs.mkdirs(dst.getParent())
