@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.arrow_text import SLICE_BYTES, byte_slices, spans_sum
+from eventlens.llm.arrow_text import byte_slices, spans_sum
 
 ORDER = 4
 BITS = 6
@@ -30,7 +30,7 @@ SLACK, DEVIATIONS = 0.35, 6
 @cache
 def letter_classes() -> np.ndarray:
     """The class of every code point: 0 for what is no letter."""
-    classes = np.zeros(0x110000, np.int64)
+    classes = np.zeros(0x110000, np.int32)
     letters = np.flatnonzero(np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool, 0x110000))
     classes[letters] = [27 + ord(chr(c).lower()[0]) % 37 for c in letters.tolist()]
     classes[97:123] = classes[65:91] = np.arange(1, 27)
@@ -57,7 +57,7 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     gram = codes.copy()
     for k in range(1, ORDER):
         gram[k:] |= codes[:-k] << (BITS * k)
-    return gram[real], np.concatenate([[0], np.cumsum(keep & ~padding)])[begins], letters
+    return gram[real], np.concatenate([[0], np.cumsum(keep & ~padding, dtype=np.int32)])[begins], letters
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def gram_counts(docs: DataFrame) -> DataFrame:
         keys, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             langs = np.array([names.setdefault(x, len(names)) for x in batch.column("lang").to_pylist()], np.int64)
-            for first, texts in byte_slices(batch.column("text"), 4 * SLICE_BYTES):
+            for first, texts in byte_slices(batch.column("text")):
                 grams, begins, _ = character_grams(texts)
                 owner = np.repeat(langs[first:first + len(texts)], np.diff(begins))
                 codes, found = pd.factorize(grams | owner << (BITS * ORDER))
@@ -180,7 +180,7 @@ def identify(text: Column, models: LanguageModels, spark) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = pa.array([*shared.value.names, UNKNOWN], pa.string())
         for batch in batches:
-            parts = [shared.value.predict(texts) for _, texts in byte_slices(batch, 4 * SLICE_BYTES)]
+            parts = [shared.value.predict(texts) for _, texts in byte_slices(batch)]
             best, score, rejected = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, int),) * 3
             yield pa.StructArray.from_arrays(
                 [names.take(pa.array(np.where(best < 0, len(names) - 1, best), pa.int64())),

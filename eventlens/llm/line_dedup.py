@@ -1,12 +1,14 @@
 """Near-duplicate lines across documents, in Spark expressions only.
 
-A line's shingles are the five characters from every place in it; a shorter line is one shingle.  One 64-bit
-hash per shingle and three MinHash values gives values of 21 bits, and lines that agree in all five of a band are
-compared exactly.
+A line's shingles are the five characters from every place in it; a shorter line is one shingle.  MinHash with one
+permutation hashes every shingle once: the hash picks one of the signature's coordinates, and the least hash there is
+its value.  Lines that agree in all five values of a band are compared exactly.
 """
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ PIECES = r"(?s)(?=(.{5,64}|^.{1,4}\z)).{1,60}"
 SIMILARITY = 0.8
 #: Lines of similarity 0.8 share one of the bands with probability 0.99, those of similarity 0.1 in one case of 8,000.
 BANDS, ROWS = 12, 5
-FIELDS, FIELD_BITS = 3, 21
+#: Bits of a shingle's hash that are compared; those above them pick its coordinate.
+VALUE_BITS = 40
 #: Lines of a crowded bucket that are compared with as many others in one block.
 PART = 600
 
@@ -50,12 +53,18 @@ def line_bands(lines: DataFrame) -> DataFrame:
     each = once.select("line_id", "doc", F.explode(pieces(F.col("line"))).alias("piece"))
     each = each.select("line_id", "doc", "piece", F.explode(places(F.col("piece"))).alias("i"))
     each = each.select("line_id", "doc", F.xxhash64(F.substring("piece", F.col("i"), F.lit(SHINGLE))).alias("h"))
+    # a shingle's hash picks one coordinate and is a candidate for its minimum there
     n = BANDS * ROWS
-    hashed = each.select("line_id", "doc", *[F.xxhash64("h", F.lit(k)).alias(f"h{k}") for k in range(n // FIELDS)])
-    field = lambda k: F.shiftrightunsigned(f"h{k // FIELDS}", FIELD_BITS * (k % FIELDS)).bitwiseAND((1 << FIELD_BITS) - 1)
-    least = hashed.groupBy("line_id").agg(F.min("doc").alias("doc"), *[F.min(field(k)).alias(f"m{k}") for k in range(n)])
-    bands = [F.xxhash64(F.lit(band), *[f"m{k}" for k in range(band * ROWS, (band + 1) * ROWS)]) for band in range(BANDS)]
-    return least.select("line_id", "doc", F.array(*bands).alias("bands"))
+    place, value = F.pmod(F.shiftrightunsigned("h", VALUE_BITS), F.lit(n)), F.col("h").bitwiseAND((1 << VALUE_BITS) - 1)
+    placed = each.select("line_id", "doc", place.alias("at"), value.alias("value"))
+    least = placed.groupBy("line_id").agg(F.min("doc").alias("doc"), *[F.min(F.when(F.col("at") == k, F.col("value"))).alias(f"m{k}") for k in range(n)])
+    # a coordinate without a shingle takes the value of another; each looks for one in an order of its own, so that
+    # the bands of a short line stay independent
+    steps = [step for step in range(1, n) if gcd(step, n) == 1]
+    filled = [F.coalesce(*[f"m{(k + i * steps[k % len(steps)]) % n}" for i in range(n)]) for k in range(n)]
+    full = least.select("line_id", "doc", F.array(*filled).alias("m"))
+    bands = [F.xxhash64(F.lit(band), *[F.get("m", F.lit(band + k * BANDS)) for k in range(ROWS)]) for band in range(BANDS)]
+    return full.select("line_id", "doc", F.array(*bands).alias("bands"))
 
 
 def may_match(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:

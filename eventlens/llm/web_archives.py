@@ -32,6 +32,7 @@ LEAST_SHARED = 100
 PACKAGE_BYTES = 1 << 30
 #: Neighbouring records are read in one range of about this many bytes.
 RANGE_BYTES = 1 << 20
+RANGES_A_TASK = 8
 #: Places in which records of one payload look for the first of them.
 SPREAD = 32
 #: What a page's record is called, before its page_id.
@@ -192,5 +193,7 @@ def read_archives(packages: DataFrame) -> DataFrame:
                 source.seek(row["start"])
                 yield pa.RecordBatch.from_pylist([parsed_record(gzip.decompress(source.read(n))) for n in row["lengths"]], RECORD)
 
-    ranges = packages.select("package").mapInArrow(locate, from_arrow_schema(RANGE)).repartition(F.col("package"), F.col("start"))
-    return ranges.mapInArrow(read, from_arrow_schema(RECORD))
+    ranges = packages.select("package").mapInArrow(locate, from_arrow_schema(RANGE)).checkpoint()
+    # ranges are short rows with much to read behind them, so the number of tasks is set and not left to their size
+    tasks = -(-ranges.count() // RANGES_A_TASK) or 1
+    return ranges.repartition(tasks, "package", "start").mapInArrow(read, from_arrow_schema(RECORD))
