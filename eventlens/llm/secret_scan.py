@@ -31,6 +31,8 @@ ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 ESCAPED = re.compile(r"\\+[nrt]")
 HEX = re.compile(r"[0-9A-Fa-f]+")
 OPEN_KEY = b"openssh-key-v1\0"
+#: How an armoured key begins when it is encoded once more, as in configuration files.
+ARMOUR_BEGINS = b"-----BEGIN "
 
 
 def decoded(text: str) -> bytes:
@@ -72,12 +74,24 @@ def is_key(data: bytes) -> bool:
     if not inner or inner[0][0] != 2:
         return False
     tags = [tag for tag, _ in inner]
-    plain = len(tags) >= 9 and set(tags[:9]) == {2}  # version and the eight numbers of an RSA key
+    # version and the eight numbers of an RSA key, or the five of a DSA key
+    plain = set(tags[:9]) == {2} and (len(tags) >= 9 or len(tags) == 6 and inner[0][1] == b"\0")
     wrapped = tags[1:3] == [0x30, 4] and items(inner[1][1]) is not None  # algorithm, then the key itself
     curve = tags[1:2] == [4] and all(tag in (0xA0, 0xA1) for tag in tags[2:]) and len(inner[1][1]) >= 20
     return plain or wrapped or curve
 
 
+def is_armoured_key(text: str) -> bool:
+    """Whether the text holds a private key between its BEGIN and END lines."""
+    return any(is_key(decoded(ESCAPED.sub("", m[2]))) for m in ARMOUR.finditer(text))
+
+
+def is_encoded_key(text: str) -> bool:
+    """Whether a hex or base64 text decodes to a key, or to an armoured key."""
+    data = decoded(text)
+    return is_key(data) or data.lstrip().startswith(ARMOUR_BEGINS) and is_armoured_key(data.decode("latin-1"))
+
+
 def is_signed_token(header: str, claims: str) -> bool:
     """Whether the two parts decode to JSON objects, the first naming an algorithm."""
     try:
@@ -98,8 +112,8 @@ def find(text: str) -> list[tuple[int, int, str]]:
     if "eyJ" in text:
         spans += [(m.start(), m.end(), "signed_token") for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     if "PRIVATE KEY-----" in text:
-        spans += [(m.start(), m.end(), "private_key") for m in ARMOUR.finditer(text) if is_key(decoded(ESCAPED.sub("", m[2])))]
-    spans += [(m.start(), m.end(), "encoded_key") for m in ENCODED.finditer(text) if is_key(decoded(m[0]))]
+        spans += [(m.start(), m.end(), "private_key") for m in ARMOUR.finditer(text) if is_armoured_key(m[0])]
+    spans += [(m.start(), m.end(), "encoded_key") for m in ENCODED.finditer(text) if is_encoded_key(m[0])]
     return sorted(spans, key=lambda s: (s[0], KINDS[s[2]], s[1]))
 
 
