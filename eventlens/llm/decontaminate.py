@@ -3,10 +3,12 @@
 The index has the positions of every query term in every text.  For each window of an item its two rarest
 terms are looked up; their positions, less their offsets, tell where the item would begin.  Where both agree
 the lists of the other terms are intersected, and runs of a window's length or more are exact occurrences.
+Where both agree but for a few words, the window's terms are looked for in order with other words between them.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +22,8 @@ from eventlens.llm.id_filter import is_marked, leading_bits, may_match
 from eventlens.session import shared_dir
 
 WINDOW = 10
+#: Other words that may stand between those of a window in a proximity match.
+SLACK = 4
 
 
 def item_words(items: DataFrame) -> DataFrame:
@@ -82,24 +86,60 @@ def rarest_terms(items: DataFrame, postings: DataFrame) -> DataFrame:
             .select("item", "length", "r.offset", "r.term").distinct())
 
 
-def possible_beginnings(items: DataFrame, postings: DataFrame) -> DataFrame:
-    """Where an item may begin in a text (``key``, ``item``, ``begin``): two of its rare terms are in place."""
+def possible_beginnings(items: DataFrame, postings: DataFrame, slack: int = 0) -> DataFrame:
+    """Where an item may begin in a text (``key``, ``item``, ``begin``): two of its rare terms are in place.
+
+    With ``slack``, rows marked ``near`` tell where it may begin with up to that many other words in between.
+    """
     rare = rarest_terms(items, postings).checkpoint()
     found = postings.where(may_match(F.col("term"), rare.select(F.col("term").alias("hash")))).join(rare, "term")
     found = found.select("key", "item", "length", "offset", F.explode("places").alias("place"))
-    return (found.groupBy("key", "item", "length", (F.col("place") - F.col("offset")).alias("begin"))
-            .agg(F.min("offset").alias("first"), F.max("offset").alias("last")).where("first < last OR length = 1")
-            .select("key", "item", "begin"))
-
-
-def occurrences(terms: list, begins: list) -> tuple[int, list[int]]:
-    """Words hit in one text and the items found, from its postings and the places where items may begin."""
+    found = (found.groupBy("key", "item", "length", (F.col("place") - F.col("offset")).alias("begin"))
+             .agg(F.min("offset").alias("first"), F.max("offset").alias("last")))
+    exact = found.where("first < last OR length = 1").select("key", "item", "begin", F.lit(False).alias("near"))
+    if not slack:
+        return exact
+    # beginnings at most ``slack`` apart share a stretch of twice that length
+    stretches = F.array_distinct(F.array(*[F.floor((F.col("begin") + ahead) / (2 * slack)) for ahead in (0, slack)]))
+    near = (found.where("length > 1").withColumn("stretch", F.explode(stretches)).groupBy("key", "item", "stretch")
+            .agg(F.min("begin").alias("begin"), F.min("first").alias("first"), F.max("last").alias("last")).where("first < last"))
+    return exact.unionByName(near.select("key", "item", "begin", F.lit(True).alias("near")).distinct())
+
+
+def lies_near(words: list, wanted: list, slack: int) -> bool:
+    """Whether the words of a window of the item stand in order in a text with at most ``slack`` others between them."""
+    size = min(WINDOW, len(wanted))
+    places: dict[int, list[int]] = {}
+    for place, word in enumerate(words):
+        places.setdefault(word, []).append(place)
+    for first in range(len(wanted) - size + 1):
+        for begin in places.get(wanted[first], ()):
+            at = begin
+            for word in wanted[first + 1:first + size]:
+                later = places.get(word, ())
+                k = bisect_right(later, at)
+                if k == len(later) or later[k] >= begin + size + slack:
+                    break
+                at = later[k]
+            else:
+                return True
+    return False
+
+
+def occurrences(terms: list, begins: list, slack: int = 0) -> tuple[int, list[int], list[int]]:
+    """Words hit in one text, the items found and those found nearby only, from its postings and where items may begin."""
     last = max(place for _, places in terms for place in places)
     words = np.zeros(last + 1, np.int64)
     for term, places in terms:
         words[places] = term
-    hit, found = np.zeros(last + 2, np.int64), set()
-    for item, begin, wanted in begins:
+    hit, found, close = np.zeros(last + 2, np.int64), set(), set()
+    for item, begin, wanted, near in sorted(begins, key=lambda b: b[3]):
+        if near:  # exact places come first
+            if item not in found and item not in close:
+                here = words[max(begin - slack, 0):max(begin + len(wanted) + 4 * slack, 0)]
+                if lies_near(here.tolist(), wanted, slack):
+                    close.add(item)
+            continue
         low, high = max(begin, 0), min(begin + len(wanted), last + 1)
         same = np.concatenate([[False], words[low:high] == np.asarray(wanted)[low - begin:high - begin], [False]])
         edges = np.flatnonzero(np.diff(same)).reshape(-1, 2)
@@ -108,51 +148,57 @@ def occurrences(terms: list, begins: list) -> tuple[int, list[int]]:
             found.add(item)
             np.add.at(hit, low + runs[:, 0], 1)
             np.add.at(hit, low + runs[:, 1], -1)
-    return int((np.cumsum(hit) > 0).sum()), sorted(found)
+    return int((np.cumsum(hit) > 0).sum()), sorted(found), sorted(close)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, slack: int = 0) -> DataFrame:
     """One row per document: its words, the words inside a benchmark passage, and the items found.
 
     A passage is ten consecutive words of an item, or a shorter item as a whole; case and punctuation don't
     count.  Null texts have no words.  Rows with equal texts get equal results, whatever their ids.  ``items``
-    has the distinct ids that aren't null; ``key`` is a hash of the text.
+    has the distinct ids that aren't null; ``key`` is a hash of the text.  With ``slack``, ``near_items`` has the
+    items of which a passage occurs only with up to that many other words in between; they count for nothing else.
     """
     items = item_words(benchmark).checkpoint()
     index = build_index(docs, items)
     postings = index.where("term IS NOT NULL")
-    begins = possible_beginnings(items, postings).checkpoint()
+    begins = possible_beginnings(items, postings, slack).checkpoint()
     # equal texts share a key, and keys are hashes already
     postings = postings.where(may_match(F.col("key"), begins.select(F.col("key").alias("hash"))))
-    places = begins.join(items, "item").groupBy("key").agg(F.collect_list(F.struct("item", "begin", "words")).alias("begins"))
+    places = begins.join(items, "item").groupBy("key").agg(F.collect_list(F.struct("item", "begin", "words", "near")).alias("begins"))
     # equal texts have equal postings, so one list per term is enough
     terms = (postings.join(begins.select("key").distinct(), "key", "left_semi").select("key", "term", "places").dropDuplicates(["key", "term"])
              .groupBy("key").agg(F.collect_list(F.struct("term", "places")).alias("terms")))
 
-    @F.arrow_udf("n_hit bigint, found array<bigint>")
+    @F.arrow_udf("n_hit bigint, found array<bigint>, near array<bigint>")
     def check(terms: pa.Array, begins: pa.Array) -> pa.Array:
         results = []
         for one, other in zip(terms, begins):
-            hit, found = occurrences([(t["term"], t["places"]) for t in one.as_py()],
-                                     [(b["item"], b["begin"], b["words"]) for b in other.as_py()])
-            results.append({"n_hit": hit, "found": found})
-        return pa.array(results, pa.struct([("n_hit", pa.int64()), ("found", pa.list_(pa.int64()))]))
+            hit, found, near = occurrences([(t["term"], t["places"]) for t in one.as_py()],
+                                           [(b["item"], b["begin"], b["words"], b["near"]) for b in other.as_py()], slack)
+            results.append({"n_hit": hit, "found": found, "near": near})
+        ids = pa.list_(pa.int64())
+        return pa.array(results, pa.struct([("n_hit", pa.int64()), ("found", ids), ("near", ids)]))
 
-    hits = terms.join(places, "key").select("key", check("terms", "begins").alias("hit")).where("hit.n_hit > 0").checkpoint()
+    hits = terms.join(places, "key").select("key", check("terms", "begins").alias("hit")).where("hit.n_hit > 0 OR size(hit.near) > 0").checkpoint()
     ids = benchmark.select(F.xxhash64("text").alias("item"), F.col("item_id").cast("string").alias("item_id"))
-    named = (hits.select("key", F.explode("hit.found").alias("item")).join(ids, "item")
-             .groupBy("key").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+    one = lambda near, items: F.transform(items, lambda item: F.struct(item.alias("item"), F.lit(near).alias("near")))
+    named = (hits.select("key", F.explode(F.concat(one(False, "hit.found"), one(True, "hit.near"))).alias("of")).select("key", "of.*")
+             .join(ids, "item").groupBy("key").agg(*[F.array_sort(F.collect_set(F.when(F.col("near") == near, F.col("item_id")))).alias(name)
+                                                     for name, near in (("items", False), ("near_items", True))]))
     found = hits.select("key", "hit.n_hit").join(named, "key")
+    none = F.array().cast("array<string>")
     return (index.where("term IS NULL").select("doc_id", "key", "n_words").join(found, "key", "left")
             .select("doc_id", "key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+                    F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items")))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``contamination`` with the items as a count and a digest of their ids."""
-    found = contamination(docs, benchmark)
+    """``contamination`` with the items as a count and a digest of their ids, and the number of items found nearby only."""
+    found = contamination(docs, benchmark, SLACK)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
-                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("bigint").alias("n_near_items"))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
