@@ -22,6 +22,20 @@ from eventlens.streaming.sinks import BatchTable
 
 # Event time of the end-of-input marker rows: far beyond any real event.
 END_OF_INPUT_TS = "2200-01-01 00:00:00"
+#: Files of every tagging batch.  The next stage reads so many per micro-batch, each in a task of its own.
+FILES = 16
+
+
+def in_files(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a tagging batch over exactly ``FILES`` files.
+
+    Spark writes no file for an empty task, so each file also gets a marker row without values, which counts
+    nowhere.  The next stage reads files by age and thus takes whole batches in arrival order.
+    """
+    blank = [(F.lit(True) if f.name == "_marker" else F.lit(None)).cast(f.dataType).alias(f.name) for f in rows.schema.fields]
+    blanks = rows.sparkSession.range(FILES).select(*blank, F.col("id").cast("int").alias("_file"))
+    dealt = rows.withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.lit(FILES)).cast("int"))
+    return dealt.unionByName(blanks).repartitionById(FILES, "_file").drop("_file")
 
 
 class ArrivalTagger:
@@ -58,9 +72,7 @@ class ArrivalTagger:
         tagged = inside.withColumn("hw_us", hw).drop("_hw").withColumn("_marker", F.lit(False))
         if self.shape is not None:
             tagged = self.shape(tagged)
-        # One file per tagging batch: the next stage reads one file per
-        # micro-batch, oldest first, so it sees batches in arrival order.
-        self.tagged.write(tagged.repartition(1), batch_id)
+        self.tagged.write(in_files(tagged), batch_id)
         if self.rejects is not None:
             self.quarantine.write(self.rejects(batch), batch_id)
         batch_max = valid.agg(F.max(F.unix_micros("ts")).alias("m"))
@@ -116,11 +128,11 @@ def close_input(spark: SparkSession, work_dir: str, reader_output: DataFrame, ta
         marker = _tagged_rows(marker.select(*reader_output.columns), F.lit(None), True)
         if shape is not None:
             marker = shape(marker)
-        target.write(marker.repartition(1), base + k)
+        target.write(in_files(marker), base + k)
 
 
 def read_tagged(spark: SparkSession, work_dir: str, reader_output: DataFrame,
                 table: str = "tagged", shape: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The tagged rows as a stream, one tagging batch after another."""
     return (spark.readStream.schema(tagged_schema(reader_output, shape))
-            .option("maxFilesPerTrigger", 1).parquet(f"{work_dir}/{table}"))
+            .option("maxFilesPerTrigger", FILES).parquet(f"{work_dir}/{table}"))

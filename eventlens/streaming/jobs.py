@@ -22,7 +22,7 @@ from eventlens.plans.ads import CAP, blacklist_warnings, number_clicks
 from eventlens.plans.logins import login_bursts
 from eventlens.plans.payments import payment_interval_join, payments_matched
 from eventlens.sources import readers
-from eventlens.streaming.arrival import close_input, read_tagged, start_tagging
+from eventlens.streaming.arrival import close_input, in_files, read_tagged, start_tagging
 from eventlens.streaming.corrections import Corrections, corrected, corrections_query, on_time, standing, stored_schema
 from eventlens.streaming.ordered import ordered_detector, to_timestamp_us
 from eventlens.streaming.rankings import ChangeLog, OpenRankings, RevisedRankings
@@ -773,7 +773,7 @@ class _CapBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         passed = batch.where(F.col("kind") == "pass").select(
             "seq", "ts", "province", "hw_us", F.lit(False).alias("_marker"))
-        self.passed.write(_province_contributions(passed).repartition(1), batch_id)
+        self.passed.write(in_files(_province_contributions(passed)), batch_id)
         self.blacklist.write(batch.where(F.col("kind") == "warn").select(
             "user_id", "ad_id", "click_day", F.col("seq").alias("warn_seq"), F.col("ts").alias("warned_at"),
             "day_clicks"), batch_id)

@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from eventlens.streaming import jobs
+from eventlens.streaming.arrival import FILES, in_files
 from tests.builders import T0, raw
 
 
@@ -19,3 +21,13 @@ def test_a_finished_run_refuses_more_input_instead_of_losing_it(spark, scratch_d
     first.repartition(1).write.parquet(f"{scratch_dir}/log/part2")
     with pytest.raises(StreamingQueryException, match="new work folder"):
         run()
+
+
+def test_every_batch_fills_the_files_that_one_trigger_reads(spark, scratch_dir):
+    for n in (0, 1, 1000):
+        rows = spark.range(n).select("id", F.lit(False).alias("_marker"))
+        in_files(rows).write.parquet(f"{scratch_dir}/rows{n}")
+        found = spark.read.parquet(f"{scratch_dir}/rows{n}")
+        held = found.groupBy(F.input_file_name()).agg(F.count("id").alias("n")).collect()
+        assert len(held) == FILES and found.where("NOT _marker").count() == n
+    assert max(r.n for r in held) < 150  # rows are dealt over the files
