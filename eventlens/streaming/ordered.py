@@ -1,8 +1,8 @@
 """Per-key replay in event-time order inside a stream, for sequence detectors.
 
-Rows of one key reach ``applyInPandasWithState`` in arrival order and in
-several chunks.  :func:`ordered_detector` keeps each key's rows in its
-state until the watermark passes them.  No row that is still on time can
+Rows of one key arrive in several batches.  :func:`ordered_detector` keeps
+each key's rows in its state (:mod:`eventlens.streaming.keyed`) until the
+watermark passes them.  No row that is still on time can
 then sort before them, so they are handed, in (ts, seq) order, to a small
 per-key state machine.  The watermark is the greatest event time of earlier
 batches less ``delay_s``.  A row at or before its own high-water mark less
@@ -13,18 +13,17 @@ again when its buffer or a pending deadline can be released.
 
 from __future__ import annotations
 
-import json
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from eventlens.streaming.keyed import keyed_states
 
 MICROS = 1_000_000
-STATE_SCHEMA = "machine STRING, pending STRING"
 
 # A step takes the machine's state (a dict) and the released events (dicts
 # with ts_us, seq and the payload columns, in (ts, seq) order), plus the
@@ -45,7 +44,6 @@ def ordered_detector(tagged: DataFrame | list[DataFrame], key: str | list[str],
     """
     for module in {__name__, step.__module__}:
         cloudpickle.register_pickle_by_value(sys.modules[module])
-    late_us = None if late_s is None else int(late_s * MICROS)
     keys = [key] if isinstance(key, str) else list(key)
     base = [*keys, "seq", "ts", "hw_us", "_marker"]
     cols = [*base, *[p for p in payload if p not in base]]
@@ -53,54 +51,18 @@ def ordered_detector(tagged: DataFrame | list[DataFrame], key: str | list[str],
     rows = reduce(DataFrame.unionByName, [
         one.select(*cols).withColumn("ts_us", F.unix_micros("ts")).withWatermark("ts", f"{delay_s} seconds")
         for one in inputs])
-    out_cols = [c.split()[0] for c in output_schema.split(",")]
+    late_us = None if late_s is None else int(late_s * MICROS)
 
-    def run(key_value, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if any(k is None for k in key_value):
-            for _ in chunks:
-                pass
-            return
-        if state.exists:
-            machine_json, pending_json = state.get
-            machine, pending = json.loads(machine_json), json.loads(pending_json)
-        else:
-            machine, pending = {}, []
-        for chunk in chunks:
-            chunk = chunk[~chunk["_marker"].astype(bool)]
-            if late_us is not None:
-                chunk = chunk[chunk["hw_us"].isna() | (chunk["ts_us"] > chunk["hw_us"] - late_us)]
-            for rec in chunk.to_dict("records"):
-                event = {"ts_us": int(rec["ts_us"]), "seq": int(rec["seq"])}
-                event.update({p: _plain(rec[p]) for p in payload})
-                pending.append(event)
-        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
+    def judge(state, events: list, watermark_us: int, expired: bool):
+        machine, pending = state or ({}, [])
+        pending = pending + [e for e in events if late_us is None or e["hw_us"] is None or e["ts_us"] > e["hw_us"] - late_us]
         ready = sorted((e for e in pending if e["ts_us"] <= watermark_us), key=lambda e: (e["ts_us"], e["seq"]))
         pending = [e for e in pending if e["ts_us"] > watermark_us]
         machine, outputs, deadline = step(machine, ready, watermark_us)
         waits = [e["ts_us"] for e in pending] + ([deadline] if deadline is not None else [])
-        if waits or machine:
-            state.update((json.dumps(machine), json.dumps(pending)))
-            if waits:
-                state.setTimeoutTimestamp(max(min(waits) // 1000 + 1, watermark_us // 1000 + 1))
-        else:
-            state.remove()
-        if outputs:
-            frame = pd.DataFrame(outputs)
-            for name, value in zip(keys, key_value):
-                if name in out_cols:
-                    frame[name] = value
-            yield frame[out_cols]
-
-    return rows.groupBy(*keys).applyInPandasWithState(
-        run, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
+        return (machine, pending) if waits or machine else None, outputs, min(waits, default=None)
 
-def _plain(value):
-    if value is None or (isinstance(value, float) and pd.isna(value)):
-        return None
-    if hasattr(value, "item"):
-        return value.item()
-    return value
+    return keyed_states(rows, keys, ["ts_us", "seq", "hw_us", *[p for p in payload if p != "hw_us"]], judge, output_schema)
 
 
 def to_timestamp_us(us: int) -> pd.Timestamp:

@@ -1,6 +1,6 @@
 """Order settlement with event-time timers.
 
-Each order keeps its first create and first pay, in arrival order, as typed
+Each order keeps its first create and first pay, in arrival order, as
 state.  A create waits for its pay until the watermark has passed 15 minutes
 after it, a pay for its create until the watermark has passed the pay.  A row
 is only written once it is final, so no order is ever reported as timed out
@@ -15,21 +15,18 @@ each row.  It never falls in arrival order, so Spark drops no row as late.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from eventlens.streaming.keyed import keyed_states
+from eventlens.streaming.ordered import to_timestamp_us
 
 MICROS = 1_000_000
 DELAY_US = 3 * MICROS
 TIMEOUT_US = 15 * 60 * MICROS
 #: Settled orders are remembered this long, so that a repeated create or pay adds nothing.
 KEEP_US = 30 * 86_400 * MICROS
-#: Per side its event time, place in arrival order, and the watermark it met; then how many rows are written.
-STATE = ("create_us BIGINT, create_seq BIGINT, create_mark BIGINT, pay_us BIGINT, pay_seq BIGINT, pay_mark BIGINT, "
-         "written INT")
 STATUS_SCHEMA = "order_id bigint, status string, create_ts timestamp, pay_ts timestamp"
 NEVER = -(1 << 62)
 
@@ -58,32 +55,30 @@ def final_statuses(create: tuple | None, pay: tuple | None, watermark_us: int) -
 
 def settled_orders(tagged: DataFrame) -> DataFrame:
     """Final statuses of orders as a stream; of two rows with one (order_id, status), the later one holds."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    for module in (__name__, to_timestamp_us.__module__):
+        cloudpickle.register_pickle_by_value(sys.modules[module])
     rows = (tagged.where(F.col("_marker") | F.col("event_type").isin("create", "pay"))
             .select("order_id", "event_type", "seq", F.unix_micros("ts").alias("ts_us"), "hw_us", "_marker",
                     F.timestamp_micros(F.greatest(F.unix_micros("ts"), "hw_us")).alias("seen"))
             .withWatermark("seen", f"{DELAY_US // MICROS} seconds"))
 
-    def settle(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-        old = state.get if state.exists else (None,) * 6 + (0,)
-        sides = {"create": old[:3] if old[0] is not None else None, "pay": old[3:6] if old[3] is not None else None}
-        known, written = dict(sides), old[6]
-        for chunk in chunks:
-            for kind, seq, ts, high, marker in zip(*[chunk[c] for c in ("event_type", "seq", "ts_us", "hw_us", "_marker")]):
-                if not marker and known[kind] is None and (sides[kind] is None or seq < sides[kind][1]):
-                    sides[kind] = (int(ts), int(seq), NEVER if pd.isna(high) else int(high) - DELAY_US)
-        if sides["create"] is None and sides["pay"] is None:
-            return
+    def settle(state, events: list, watermark_us: int, expired: bool):
+        # per side its event time, place in arrival order and the watermark it met; then how many rows are written
+        create, pay, written = state or (None, None, 0)
+        known = {"create": create, "pay": pay}
+        sides = dict(known)
+        for e in events:
+            kind = e["event_type"]
+            if known[kind] is None and (sides[kind] is None or e["seq"] < sides[kind][1]):
+                sides[kind] = (e["ts_us"], e["seq"], NEVER if e["hw_us"] is None else e["hw_us"] - DELAY_US)
         statuses, again = final_statuses(sides["create"], sides["pay"], watermark_us)
-        if state.hasTimedOut and again is None and len(statuses) == written:
-            state.remove()
-            return
+        if expired and again is None and len(statuses) == written:
+            return None, [], None
+        rows = []
         if statuses and (sides != known or len(statuses) != written):
-            times = [pd.Series([side and pd.Timestamp(side[0], unit="us")] * len(statuses), dtype="datetime64[us]") for side in sides.values()]
-            yield pd.DataFrame({"order_id": key[0], "status": statuses, "create_ts": times[0], "pay_ts": times[1]})
-        state.update((*(sides["create"] or (None,) * 3), *(sides["pay"] or (None,) * 3), len(statuses)))
+            times = {f"{kind}_ts": side and to_timestamp_us(side[0]) for kind, side in sides.items()}
+            rows = [{"status": status, **times} for status in statuses]
         latest = max(watermark_us, *(side[0] for side in sides.values() if side is not None))
-        state.setTimeoutTimestamp(max(again or latest + KEEP_US, watermark_us + 1000) // 1000 + 1)
+        return (sides["create"], sides["pay"], len(statuses)), rows, again or latest + KEEP_US
 
-    return rows.groupBy("order_id").applyInPandasWithState(settle, STATUS_SCHEMA, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return keyed_states(rows, ["order_id"], ["event_type", "seq", "ts_us", "hw_us"], settle, STATUS_SCHEMA)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from eventlens.streaming import jobs
 from eventlens.streaming.arrival import FILES, in_files
-from tests.builders import T0, raw
+from eventlens.streaming.keyed import BUCKETS
+from eventlens.streaming.settlement import settled_orders
+from tests.builders import T0, raw, read
 
 
 def test_a_finished_run_refuses_more_input_instead_of_losing_it(spark, scratch_dir):
@@ -31,3 +33,16 @@ def test_every_batch_fills_the_files_that_one_trigger_reads(spark, scratch_dir):
         held = found.groupBy(F.input_file_name()).agg(F.count("id").alias("n")).collect()
         assert len(held) == FILES and found.where("NOT _marker").count() == n
     assert max(r.n for r in held) < 150  # rows are dealt over the files
+
+
+def test_calls_and_states_are_bounded_whatever_the_number_of_orders(spark, scratch_dir):
+    orders = range(3 * BUCKETS)
+    rows = read(spark, "order_events", [(o, "create", None, T0 + o) for o in orders] + [(o, "pay", f"t{o}", T0 + o + 60) for o in orders])
+    rows.select("*", F.lit(None).cast("bigint").alias("hw_us"), F.lit(False).alias("_marker")).write.parquet(f"{scratch_dir}/tagged")
+    stream = spark.readStream.schema(spark.read.parquet(f"{scratch_dir}/tagged").schema).parquet(f"{scratch_dir}/tagged")
+    query = (settled_orders(stream).writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/progress")
+             .trigger(availableNow=True).start(f"{scratch_dir}/settled"))
+    query.awaitTermination()
+    settled = spark.read.parquet(f"{scratch_dir}/settled")
+    assert settled.where("status = 'paid'").select("order_id").distinct().count() == len(orders)
+    assert 0 < max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= BUCKETS
