@@ -3,7 +3,9 @@
 Each micro-batch brings the new counts of the keys it changed.  Counts only
 grow, so a key outside a window's ranking that did not change still has
 enough keys above it: the new ranking comes from the old one and the changed
-keys.  :class:`OpenRankings` keeps the rankings of the windows that can still
+keys.  A changed key that enough changed ones are above can't be in it, so each
+batch first stores the ranking of the changed keys alone.  The rest reads these
+few rows, and the stream's state is updated once.  :class:`OpenRankings` keeps the rankings of the windows that can still
 change as one small snapshot per batch, and each batch reads only the
 snapshot before it, however long the stream has run.
 """
@@ -23,15 +25,17 @@ class OpenRankings:
 
     def __init__(self, path: str, key: str, count: str, open_s: int, rank: Callable[[DataFrame], DataFrame]):
         """``open_s``: how far a window's end may lie behind the latest one while the window can still change."""
-        self.snapshots = BatchTable(path)
+        self.snapshots, self.changed = BatchTable(path), BatchTable(f"{path}_changed")
         self.key, self.count, self.open_s, self.rank = key, count, open_s, rank
 
     def advance(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store the snapshot of this batch; returns the old and new rankings of the windows it touched."""
         spark = batch.sparkSession
         columns = ["window_end", self.key, self.count]
-        changed = batch.select(columns)
-        schema = stored_schema(self.rank(changed.limit(0)))
+        leading = self.rank(batch.select(columns))
+        schema = stored_schema(leading)
+        self.changed.write(leading, batch_id)
+        changed = self.changed.read_batch(spark, schema, batch_id).select(columns)
         old = (self.snapshots.read_batch(spark, schema, batch_id - 1) if self.snapshots.has(spark, batch_id - 1)
                else spark.createDataFrame([], schema)).drop("batch_id")
         touched = changed.select("window_end").distinct()
@@ -56,15 +60,11 @@ class ChangeLog:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.has(batch.sparkSession, batch_id):
             return
-        batch.persist()
-        try:
-            old, new = self.rankings.advance(batch, batch_id)
-            old = old.select(new.columns)
-            changes = (old.exceptAll(new).withColumn("is_add", F.lit(False))
-                       .unionByName(new.exceptAll(old).withColumn("is_add", F.lit(True))))
-            self.log.write(changes, batch_id)
-        finally:
-            batch.unpersist()
+        old, new = self.rankings.advance(batch, batch_id)
+        old = old.select(new.columns)
+        changes = (old.exceptAll(new).withColumn("is_add", F.lit(False))
+                   .unionByName(new.exceptAll(old).withColumn("is_add", F.lit(True))))
+        self.log.write(changes, batch_id)
 
 
 class RevisedRankings:
@@ -77,8 +77,4 @@ class RevisedRankings:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch.sparkSession, batch_id):
             return
-        batch.persist()
-        try:
-            self.table.write(self.rankings.advance(batch, batch_id)[1], batch_id)
-        finally:
-            batch.unpersist()
+        self.table.write(self.rankings.advance(batch, batch_id)[1], batch_id)

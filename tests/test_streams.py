@@ -1,5 +1,8 @@
 """Streaming jobs over small inputs that the tests write."""
 
+import random
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.streaming import jobs
 from eventlens.streaming.arrival import FILES, in_files
 from eventlens.streaming.keyed import BUCKETS
+from eventlens.streaming.rankings import OpenRankings, RevisedRankings
 from eventlens.streaming.settlement import settled_orders
 from tests.builders import T0, raw, read
 
@@ -46,3 +50,23 @@ def test_calls_and_states_are_bounded_whatever_the_number_of_orders(spark, scrat
     settled = spark.read.parquet(f"{scratch_dir}/settled")
     assert settled.where("status = 'paid'").select("order_id").distinct().count() == len(orders)
     assert 0 < max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= BUCKETS
+
+
+def test_rankings_compare_few_rows_however_many_counts_change(spark, scratch_dir):
+    sizes, total, r = [], {}, random.Random(6)
+
+    def rank(counts):
+        sizes.append(counts.count())
+        return jobs._rank_pages(counts)
+
+    revised = RevisedRankings(scratch_dir, OpenRankings(f"{scratch_dir}/standing", "url", "hits", 86_400, rank))
+    for batch in range(4):
+        changed = {(r.randrange(3), f"/{r.randrange(60)}") for _ in range(120)}
+        total |= {key: total.get(key, 0) + r.randrange(1, 9) for key in changed}
+        rows = [(datetime(2024, 3, 4, w), url, total[w, url]) for w, url in sorted(changed)]
+        revised(spark.createDataFrame(rows, "window_end timestamp, url string, hits bigint"), batch)
+    found = {(x.window_end.hour, x["rank"]): (x.url, x.hits) for x in jobs.hot_pages_job.result(spark, scratch_dir).collect()}
+    best = {w: sorted((-n, url) for (v, url), n in total.items() if v == w)[:5] for w in range(3)}
+    assert found == {(w, i): (url, -n) for w in best for i, (n, url) in enumerate(best[w], 1)}
+    # the changed counts are ranked once a batch, and then only five changed and five old rows of each window
+    assert sum(n > 30 for n in sizes) == 4
