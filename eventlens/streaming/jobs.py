@@ -771,12 +771,13 @@ class _CapBatch:
         self.blacklist = BatchTable(f"{work_dir}/blacklist")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        passed = batch.where(F.col("kind") == "pass").select(
-            "seq", "ts", "province", "hw_us", F.lit(False).alias("_marker"))
-        self.passed.write(in_files(_province_contributions(passed)), batch_id)
-        self.blacklist.write(batch.where(F.col("kind") == "warn").select(
-            "user_id", "ad_id", "click_day", F.col("seq").alias("warn_seq"), F.col("ts").alias("warned_at"),
-            "day_clicks"), batch_id)
+        with persisted(batch) as rows:
+            passed = rows.where(F.col("kind") == "pass").select(
+                "seq", "ts", "province", "hw_us", F.lit(False).alias("_marker"))
+            self.passed.write(in_files(_province_contributions(passed)), batch_id)
+            self.blacklist.write(rows.where(F.col("kind") == "warn").select(
+                "user_id", "ad_id", "click_day", F.col("seq").alias("warn_seq"), F.col("ts").alias("warned_at"),
+                "day_clicks"), batch_id)
 
 
 PROVINCE_SCHEMA = "window_end timestamp, province string, clicks bigint"

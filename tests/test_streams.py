@@ -70,3 +70,23 @@ def test_rankings_compare_few_rows_however_many_counts_change(spark, scratch_dir
     assert found == {(w, i): (url, -n) for w in best for i, (n, url) in enumerate(best[w], 1)}
     # the changed counts are ranked once a batch, and then only five changed and five old rows of each window
     assert sum(n > 30 for n in sizes) == 4
+
+
+def test_the_click_cap_works_out_every_batch_once(spark, scratch_dir):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(seq):
+        made.add(1)
+        return seq
+
+    at = datetime(2024, 3, 4, 1)
+    rows = [(i, i % 3, 7, at.date(), "pass" if i else "warn", at, "north", None, None) for i in range(20)]
+    schema = "seq bigint, user_id bigint, ad_id bigint, click_day date, kind string, ts timestamp, province string, hw_us bigint, day_clicks bigint"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/clicks")
+    clicks = spark.readStream.schema(schema).parquet(f"{scratch_dir}/clicks").withColumn("seq", F.udf(count, "bigint")("seq"))
+    work = f"{scratch_dir}/work"
+    clicks.writeStream.foreachBatch(jobs._CapBatch(work)).option("checkpointLocation", f"{work}/progress").trigger(
+        availableNow=True).start().awaitTermination()
+    assert spark.read.parquet(f"{work}/passed").agg(F.sum("n")).first()[0] == 19
+    assert [x.warn_seq for x in spark.read.parquet(f"{work}/blacklist").collect()] == [0]
+    assert made.value == len(rows)
