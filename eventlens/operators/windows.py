@@ -18,6 +18,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventlens.functions.timefmt import MICROS
+from eventlens.operators.ranking import leading_in_ranges
 from eventlens.operators.scan import Running, running
 
 
@@ -84,6 +85,29 @@ def _finish(sums: DataFrame, keys: list[str], names: list[str], size_us: int, sl
 SWEEP_MIN_OVERLAP = 24
 
 
+def constant_ranges(df: DataFrame, keys: list[str], lo: Column, hi: Column, measures: dict[str, Column],
+                    chunk: int = 4096) -> DataFrame:
+    """Each key's sums of ``measures`` over the integer indices, as ranges in which they don't change.
+
+    Every row counts at the indices ``lo..hi``.  Returns ``*keys, _w, _next, *measures``: the sums hold from ``_w``
+    to before ``_next``.  Indices that no row reaches are in no range.
+    """
+    names = list(measures)
+    rows = "_rows"
+    cols = [*names, rows]
+    values = {**{m: measures[m].cast("bigint") for m in names}, rows: F.lit(1).cast("bigint")}
+    delta = F.explode(F.array(
+        F.struct(lo.alias("_w"), *[values[m].alias(m) for m in cols]),
+        F.struct((hi + 1).alias("_w"), *[(-values[m]).alias(m) for m in cols])))
+    changes = (df.select(*keys, delta.alias("_d")).select(*keys, "_d.*")
+               .groupBy(*keys, "_w").agg(*[F.sum(m).alias(m) for m in cols]))
+    levels = running(changes, keys, [F.col("_w")], F.floor(F.col("_w") / F.lit(chunk)),
+                     [*[Running(f"_lv{i}", F.col(m), "sum", "upto") for i, m in enumerate(cols)],
+                      Running("_next", F.col("_w"), "min", "after")])
+    live = levels.where(F.col(f"_lv{len(cols) - 1}") > 0)
+    return live.select(*keys, "_w", "_next", *[F.col(f"_lv{i}").alias(m) for i, m in enumerate(names)])
+
+
 def range_sums(df: DataFrame, keys: list[str], lo: Column, hi: Column, measures: dict[str, Column],
                method: str = "sweep", chunk: int = 4096) -> DataFrame:
     """Add each row's ``measures`` to every integer index ``lo..hi`` of its key.
@@ -106,20 +130,8 @@ def range_sums(df: DataFrame, keys: list[str], lo: Column, hi: Column, measures:
         spread = df.select(*keys, F.explode(F.sequence(lo, hi)).alias("_w"),
                            *[measures[m].cast("bigint").alias(m) for m in names])
         return spread.groupBy(*keys, "_w").agg(*[F.sum(m).alias(m) for m in names])
-    rows = "_rows"
-    cols = [*names, rows]
-    values = {**{m: measures[m].cast("bigint") for m in names}, rows: F.lit(1).cast("bigint")}
-    delta = F.explode(F.array(
-        F.struct(lo.alias("_w"), *[values[m].alias(m) for m in cols]),
-        F.struct((hi + 1).alias("_w"), *[(-values[m]).alias(m) for m in cols])))
-    changes = (df.select(*keys, delta.alias("_d")).select(*keys, "_d.*")
-               .groupBy(*keys, "_w").agg(*[F.sum(m).alias(m) for m in cols]))
-    levels = running(changes, keys, [F.col("_w")], F.floor(F.col("_w") / F.lit(chunk)),
-                     [*[Running(f"_lv{i}", F.col(m), "sum", "upto") for i, m in enumerate(cols)],
-                      Running("_next", F.col("_w"), "min", "after")])
-    live = levels.where(F.col(f"_lv{len(cols) - 1}") > 0)
-    return live.select(*keys, F.explode(F.sequence(F.col("_w"), F.col("_next") - 1)).alias("_w"),
-                       *[F.col(f"_lv{i}").alias(m) for i, m in enumerate(names)])
+    ranges = constant_ranges(df, keys, lo, hi, measures, chunk)
+    return ranges.select(*keys, F.explode(F.sequence(F.col("_w"), F.col("_next") - 1)).alias("_w"), *names)
 
 
 def choose_method(keys: list[str], overlap: int) -> str:
@@ -149,6 +161,20 @@ def sliding_sums(df: DataFrame, keys: list[str], size_s: int, slide_s: int,
     return _finish(sums, keys, names, size_us, slide_us)
 
 
+def leading_counts(df: DataFrame, key: str, size_s: int, slide_s: int, n: int, count_col: str = "count",
+                   ts: str = "ts") -> DataFrame:
+    """:func:`sliding_counts` of the keys that may be among the ``n`` most frequent of a window, and few others.
+
+    Ties go to the smaller key.  Counts are ranked as ranges of windows, so those of all other keys are never
+    expanded into rows.
+    """
+    size_us, slide_us = size_s * MICROS, slide_s * MICROS
+    panes = _pane_sums(df, [key], gcd(size_us, slide_us), {count_col: F.lit(1)}, ts)
+    lo, hi = _covering(size_us, slide_us, gcd(size_us, slide_us))
+    ranges = constant_ranges(panes, [key], lo, hi, {count_col: F.col(count_col)}, chunk=8 * max(1, size_us // slide_us))
+    return _finish(leading_in_ranges(ranges, key, count_col, n), [key], [count_col], size_us, slide_us)
+
+
 def sliding_counts(df: DataFrame, keys: list[str], size_s: int, slide_s: int,
                    count_col: str = "count", ts: str = "ts", method: str = "auto") -> DataFrame:
     """Rows per (window, keys): ``window_start, window_end, *keys, count_col``."""

@@ -19,7 +19,7 @@ from eventlens.functions.timefmt import MICROS
 from eventlens.operators.lateness import with_high_water
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import Running, running, seq_bucket
-from eventlens.operators.windows import floor_div, choose_method, range_sums, sliding_counts, window_end_of
+from eventlens.operators.windows import floor_div, choose_method, leading_counts, range_sums, sliding_counts, window_end_of
 from eventlens.sources.readers import read_access_log
 from eventlens.sources.tables import load
 
@@ -36,8 +36,8 @@ def page_counts(access: DataFrame, size_s: int = SIZE_S, slide_s: int = SLIDE_S)
 
 def hot_pages(access: DataFrame, n: int = TOP, size_s: int = SIZE_S, slide_s: int = SLIDE_S) -> DataFrame:
     """Top ``n`` URLs per window by hits, ties by URL in binary order."""
-    ranked = top_n(page_counts(access, size_s, slide_s), ["window_end"],
-                   [F.desc("hits"), F.asc("url")], n)
+    leading = leading_counts(access, "url", size_s, slide_s, n, "hits")
+    ranked = top_n(leading, ["window_end"], [F.desc("hits"), F.asc("url")], n)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "url", "hits")
 
 

@@ -4,6 +4,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from eventlens.operators.ranking import leading_in_ranges
+from eventlens.operators.windows import leading_counts
 from eventlens.plans import ads, items, logins, orders, pages, payments, visitors
 from eventlens.sources import readers
 from tests.builders import T0, raw, read
@@ -254,3 +256,29 @@ def test_bursts_go_on_across_slices_of_an_endless_run(spark):
                                 "seq BIGINT, user_id BIGINT, event_type STRING, t BIGINT").withColumn("ts", F.timestamp_seconds("t"))
     found = [[r.first_seq, (r.last_fail_ts - r.first_fail_ts).seconds, r.fail_count] for r in logins.login_bursts(log).collect()]
     assert sorted(found) == [b for b in expected if b[2] > 1]
+
+
+def test_only_leading_pages_become_rows(spark):
+    seen = spark.range(400).select(F.format_string("/p%03d", "id").alias("url"), F.timestamp_seconds(F.lit(T0)).alias("ts"))
+    counts, leading = pages.page_counts(seen), leading_counts(seen, "url", 600, 5, 5)
+    assert counts.count() == 400 * 120
+    assert leading.count() <= 4 * 5 * 120
+    top = pages.hot_pages(seen).groupBy("window_end").agg(F.array_sort(F.collect_list("url")).alias("urls")).collect()
+    assert len(top) == 120 and {tuple(r.urls) for r in top} == {tuple(f"/p{k:03d}" for k in range(5))}
+
+
+def test_ranges_reach_over_the_batches_of_a_task(spark):
+    ranges = spark.range(500).selectExpr("id DIV 3 AS _w", "id DIV 3 + 1 + id % 40 AS _next", "concat('k', id % 90) AS key", "id % 7 AS n")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+        found = leading_in_ranges(ranges, "key", "n", 3).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    held, wanted = {}, {}
+    for r in found:
+        held.setdefault(r._w, []).append((-r.n, r.key))
+    for r in ranges.collect():
+        for w in range(r._w, r._next):
+            wanted.setdefault(w, []).append((-r.n, r.key))
+    assert {w: sorted(rows)[:3] for w, rows in held.items()} == {w: sorted(rows)[:3] for w, rows in wanted.items()}
