@@ -107,7 +107,7 @@ def _file_result(schema: str):
 def _batch_result(schema: str, keys: list[str] | None = None):
     def read(spark: SparkSession, work_dir: str) -> DataFrame:
         table = BatchTable(f"{work_dir}/output").read(spark, f"{schema}, batch_id bigint")
-        return latest_per_key(table, keys) if keys else table.drop("batch_id")
+        return latest_per_key(table, keys, rising=keys[0]) if keys else table.drop("batch_id")
     return read
 
 

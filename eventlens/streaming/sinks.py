@@ -81,8 +81,23 @@ class BatchTable:
         return reader.parquet(self.path)
 
 
-def latest_per_key(table: DataFrame, keys: list[str], batch_col: str = "batch_id") -> DataFrame:
-    """The current state of an upsert table: each key's row from its latest batch."""
+def latest_per_key(table: DataFrame, keys: list[str], batch_col: str = "batch_id", rising: str | None = None) -> DataFrame:
+    """The current state of an upsert table: each key's row from its latest batch.
+
+    ``rising`` names a key column that moves on from batch to batch, such as the end of a window, in a table whose
+    batches hold every key once.  Only rows where batches overlap in it are then compared.
+    """
+    if rising is not None:
+        spans = table.groupBy(batch_col).agg(F.min(rising).alias("_low"), F.max(rising).alias("_high"))
+        # one row per batch
+        order = Window.orderBy(batch_col)
+        spans = spans.select(batch_col, F.max("_high").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+                             F.min("_low").over(order.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
+        placed = table.join(F.broadcast(spans), batch_col)
+        key = F.col(rising)
+        alone = key.isNotNull() & (F.col("_before").isNull() | (key > F.col("_before"))) & (F.col("_after").isNull() | (key < F.col("_after")))
+        return (placed.where(alone).select(*table.columns).drop(batch_col)
+                .unionByName(latest_per_key(placed.where(~alone).select(*table.columns), keys, batch_col)))
     w = Window.partitionBy(*keys).orderBy(F.desc(batch_col))
     return table.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", batch_col)
 

@@ -8,6 +8,7 @@ from eventlens.operators.ranking import leading_in_ranges
 from eventlens.operators.windows import leading_counts
 from eventlens.plans import ads, items, logins, orders, pages, payments, visitors
 from eventlens.sources import readers
+from eventlens.streaming.sinks import latest_per_key
 from tests.builders import T0, raw, read
 
 
@@ -282,3 +283,13 @@ def test_ranges_reach_over_the_batches_of_a_task(spark):
         for w in range(r._w, r._next):
             wanted.setdefault(w, []).append((-r.n, r.key))
     assert {w: sorted(rows)[:3] for w, rows in held.items()} == {w: sorted(rows)[:3] for w, rows in wanted.items()}
+
+
+def test_batches_are_compared_only_where_they_overlap(spark):
+    rows = [(1, "a", 1, 0), (2, "a", 1, 0), (2, "a", 2, 1), (2, "b", 1, 1), (3, "a", 5, 1), (None, "a", 1, 0), (None, "a", 2, 1),
+            (1, "b", 9, 2), (7, "a", 3, 2)]
+    table = spark.createDataFrame(rows, "k INT, url STRING, hits INT, batch_id INT")
+    expected = [(None, "a", 2), (1, "a", 1), (1, "b", 9), (2, "a", 2), (2, "b", 1), (3, "a", 5), (7, "a", 3)]
+    for rising in (None, "k"):
+        found = latest_per_key(table, ["k", "url"], rising=rising).collect()
+        assert sorted(map(tuple, found), key=lambda r: (r[0] or 0, r[1])) == expected
